@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import variant as V
 from ledgerflow.functions.numbering import running_offsets
 from ledgerflow.functions.text import clean_text, dup_part, normalize_code
+from ledgerflow.session import shared_folder
 
 # Invoice-type and line-type codes after normalization, and the aliases
 # that map onto them.
@@ -186,10 +187,19 @@ def invoice_type_of(v: Column, k: Column) -> Column:
     )
 
 
+def _present(v: Column) -> Column:
+    """A line field present with a non-null JSON value (cheaper than its full JSON kind)."""
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def _text(v: Column) -> Column:
+    return F.when(_present(v), V.get(v, "$", "string"))
+
+
 def line_type_of(r: Column) -> Column:
     """Mapped line type of a raw line struct, or the type inferred from its PO and receipt line keys."""
-    code = normalize_code(V.as_text(r["v_lineType"], r["k_lineType"]))
-    has_keys = V.is_present(r["k_poLineKey"]) | V.is_present(r["k_rcvrLineKey"])
+    code = normalize_code(_text(r["v_lineType"]))
+    has_keys = _present(r["v_poLineKey"]) | _present(r["v_rcvrLineKey"])
     return (
         F.when(code.isin(*LINE_TYPE_PO), F.lit(PO_MATCHED))
         .when(code.isin(*LINE_TYPE_CHARGE), F.lit(ADDITIONAL_CHARGE))
@@ -201,8 +211,8 @@ def line_type_of(r: Column) -> Column:
 
 def line_description_of(r: Column, memo: Column, invoice_number: Column) -> Column:
     """Line description, else the invoice memo, else '<type> for invoice <number>'."""
-    own = clean_text(V.as_text(r["v_description"], r["k_description"]))
-    raw_type = V.as_text(r["v_lineType"], r["k_lineType"])
+    own = clean_text(_text(r["v_description"]))
+    raw_type = _text(r["v_lineType"])
     label = F.when(clean_text(raw_type).isNotNull(), raw_type).otherwise(F.lit("Invoice line"))
     fallback = F.concat(label, F.lit(" for invoice "), F.coalesce(invoice_number, F.lit("")))
     return F.coalesce(own, memo, fallback)
@@ -214,30 +224,24 @@ def _raw_line(line: Column) -> Column:
     return F.struct(*vals)
 
 
-def _kinded_line(r: Column) -> Column:
-    return F.struct(
-        *[r[f"v_{w}"].alias(f"v_{w}") for w in LINE_WIRE_NAMES],
-        *[V.json_kind(r[f"v_{w}"]).alias(f"k_{w}") for w in LINE_WIRE_NAMES],
-    )
-
-
 def _typed_line(r: Column, memo: Column, invoice_number: Column) -> Column:
     """Every typed staging value of one line plus the flags validation needs."""
     fields = []
     fits = []
     for wire, name, kind in LINE_FIELDS:
-        v, k = r[f"v_{wire}"], r[f"k_{wire}"]
+        v = r[f"v_{wire}"]
+        present = _present(v)
         if kind == "text":
-            val = clean_text(V.as_text(v, k))
+            val = clean_text(_text(v))
             fits.append(val.isNull() | (F.length(val) <= LINE_TEXT_LIMITS[name]))
         else:
             val = {"money": V.as_decimal, "long": V.as_long, "int": V.as_int}[kind](v)
-            fits.append(V.converts(k, val))
+            fits.append(~present | val.isNotNull())
         fields.append(val.alias(name))
-        fields.append(V.is_present(k).alias(f"has_{name}"))
+        fields.append(present.alias(f"has_{name}"))
     line_type = line_type_of(r)
     fits.append(F.length(line_type) <= LINE_TEXT_LIMITS["line_type"])
-    fits.append(V.is_present(r["k_lineAmount"]))
+    fits.append(_present(r["v_lineAmount"]))
     fit = fits[0]
     for f in fits[1:]:
         fit = fit & f
@@ -249,7 +253,7 @@ def _typed_line(r: Column, memo: Column, invoice_number: Column) -> Column:
     )
 
 
-def invoice_view(payloads: DataFrame) -> DataFrame:
+def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
     """Accepted payloads with typed header values, per-line structs and fit flags.
 
     Built in stages (raw JSON values, then their JSON kinds, then typed
@@ -257,10 +261,13 @@ def invoice_view(payloads: DataFrame) -> DataFrame:
     frame is the common base of normalization, classification, validation,
     totals, duplicates and staging.
     """
-    p = parsed_payloads(payloads).where(F.col("accepted"))
+    p = parsed_payloads(payloads)
+    if accepted_only:
+        p = p.where(F.col("accepted"))
     o = F.col("obj")
     raw = p.select(
         "payload_id",
+        "accepted",
         "received_at",
         "source_file",
         "raw",
@@ -272,7 +279,7 @@ def invoice_view(payloads: DataFrame) -> DataFrame:
     kinds = raw.select(
         "*",
         *[V.json_kind(F.col(f"v_{n}")).alias(f"k_{n}") for n in HEADER_WIRE_TYPES if n != "lines"],
-        F.transform(F.transform("lines_v", _raw_line), _kinded_line).alias("lines_k"),
+        F.transform("lines_v", _raw_line).alias("lines_k"),
     )
 
     def f(n: str) -> tuple[Column, Column]:
@@ -284,6 +291,7 @@ def invoice_view(payloads: DataFrame) -> DataFrame:
     vendor_key = V.as_long(F.col("v_vendorKey"))
     return kinds.select(
         "payload_id",
+        "accepted",
         "received_at",
         "source_file",
         "raw",
@@ -498,11 +506,17 @@ def intake_verdicts(payloads: DataFrame, staged: DataFrame, last_staging_id: Col
     ``errors``, ``line_count``, ``staging_id`` and, for received ones, the
     header columns and ``line_info`` the store needs.
     """
-    shapes = parsed_payloads(payloads).select("payload_id", "accepted", "received_at")
-    view = _with_errors(invoice_view(payloads)).drop("received_at")
+    view = _with_errors(invoice_view(payloads, accepted_only=False))
     view = view.withColumn("dup_key", dup_key(F.col("company_id"), F.col("vendor_id"), F.col("invoice_number")))
     view = view.withColumn("storable", _header_fits())
     view = view.withColumn("ok", (F.size("errors") == 0) & F.col("storable"))
+    # Materialize the typed, validated invoices once. Later filters and joins
+    # would otherwise be rewritten onto the raw JSON expressions and parse
+    # every payload again for each condition.
+    shared_folder(view.sparkSession)
+    view = view.checkpoint()
+    shapes = view.select("payload_id", "accepted", "received_at")
+    view = view.where(F.col("accepted")).drop("received_at")
 
     in_store = store_keys(staged).select("dup_key", "staged_id")
     winners = (

@@ -53,3 +53,25 @@ def run_reconcile(
         run_ts,
     )
     return read_runs(spark, root, "outcomes").where(F.col("run_id") == run_id).drop("run_id")
+
+
+def run_requeue(
+    spark: SparkSession,
+    requested: DataFrame,
+    staged: DataFrame,
+    root: str,
+    run_id: str,
+    run_ts: str,
+) -> DataFrame:
+    """Requeues the requested invoices against their current status; appends READY events.
+
+    The current status folds the stored state with every status event
+    committed under ``root``, so requeuing the same list twice reports
+    ``READY`` as the previous status the second time.
+    """
+    events = read_runs(spark, root, "status_events")
+    current = R.invoice_status(staged, None if events is None else events.drop("run_id"))
+    report, new_events = R.requeue_invoices(requested, current, F.lit(run_ts))
+    report = report.checkpoint()
+    write_run(spark, root, run_id, {"requeue_report": report, "status_events": new_events}, run_ts)
+    return read_runs(spark, root, "requeue_report").where(F.col("run_id") == run_id).drop("run_id")
