@@ -362,3 +362,18 @@ def voucher_audit_sample(spark, folder):
 
 def vendor_identity_clusters(spark, folder):
     return Id.vendor_identity_clusters(_t(spark, folder).ap_vendors)
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB dialect, tables as views under their names) for the runs above that have it.
+
+    Each file computes the same rows as the run of the same name with the
+    parameters of this module; the test suite compares the two.
+    """
+    from importlib import resources
+
+    out = {}
+    for f in resources.files("ledgerflow.plans").joinpath("sql").iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
