@@ -56,6 +56,10 @@ def extract_vendors(vendors: DataFrame, updated_since=None) -> DataFrame:
 
 def extract_customers(customers: DataFrame, updated_since=None) -> DataFrame:
     """E3: customers changed since a time; CR and LF removed from ids, turned to spaces in names."""
+    return _customer_rows(customers, updated_since).drop("_sort_name")
+
+
+def _customer_rows(customers: DataFrame, updated_since=None) -> DataFrame:
     c = changed_since(customers, "updated_at", updated_since)
     return c.select(
         "customer_key",
@@ -77,7 +81,7 @@ def vendors_page(vendors: DataFrame, page: Page, updated_since=None) -> DataFram
 
 def customers_page(customers: DataFrame, page: Page, updated_since=None) -> DataFrame:
     """One page of the customer extract by uncleaned name, id and key."""
-    e = extract_customers(customers, updated_since)
+    e = _customer_rows(customers, updated_since)
     order = [F.col("_sort_name").asc_nulls_first(), F.col("customer_id").asc_nulls_first(), F.col("customer_key")]
     return paginate(e, order, page).drop("_sort_name")
 

@@ -165,7 +165,7 @@ def parse_invoices(payloads: DataFrame) -> DataFrame:
         "shape",
         "accepted",
         F.when(F.col("accepted"), V.as_string(num, V.json_kind(num))).alias("invoice_number"),
-        F.when(F.col("accepted"), F.size(lines)).cast("int").alias("line_count"),
+        F.when(F.col("accepted") & lines.isNotNull(), F.size(lines)).cast("int").alias("line_count"),
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -311,5 +310,4 @@ __all__ = [
     "IMPORT_MONEY",
     "IMPORT_QTY",
     "TABLES",
-    "BooleanType",
 ]
