@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import shared_folder
+
 
 def min_label_components(links: DataFrame, node: str, value: str, max_rounds: int = 100) -> DataFrame:
     """``(node, component)``: component is the smallest node reachable through shared values.
@@ -22,6 +24,7 @@ def min_label_components(links: DataFrame, node: str, value: str, max_rounds: in
     ``links`` holds ``(node, value)`` pairs; nodes without links are not
     included (callers add singletons).
     """
+    shared_folder(links.sparkSession)
     edges = links.select(F.col(node).alias("n"), F.col(value).alias("v")).where(F.col("v").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()

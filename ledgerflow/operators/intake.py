@@ -397,9 +397,8 @@ def _with_errors(view: DataFrame) -> DataFrame:
 
 def validate_invoices(payloads: DataFrame) -> DataFrame:
     """I4: ordered rule codes each payload breaks; ['not_object'] for unaccepted shapes."""
-    parsed = parsed_payloads(payloads).select("payload_id", "accepted")
-    checked = _with_errors(invoice_view(payloads)).select("payload_id", "errors")
-    out = parsed.join(checked, "payload_id", "left").select(
+    checked = _with_errors(invoice_view(payloads, accepted_only=False))
+    out = checked.select(
         "payload_id",
         F.when(F.col("accepted"), F.col("errors")).otherwise(F.array(F.lit("not_object"))).alias("errors"),
     )
