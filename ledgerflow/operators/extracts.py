@@ -240,10 +240,12 @@ def _gl_names(gl: DataFrame) -> DataFrame:
 
 
 def _voucher_line_rows(
-    headers: DataFrame, voucher_lines: DataFrame, po_lines: DataFrame, gl: DataFrame
+    headers: DataFrame | None, voucher_lines: DataFrame, po_lines: DataFrame, gl: DataFrame
 ) -> DataFrame:
-    """Voucher lines of the given headers, repeated per distribution of their PO line, with GL names."""
-    lines = voucher_lines.join(headers.select("voucher_key"), "voucher_key", "left_semi")
+    """Voucher lines (of the given headers, if any), repeated per distribution of their PO line, with GL names."""
+    lines = voucher_lines
+    if headers is not None:
+        lines = lines.join(headers.select("voucher_key"), "voucher_key", "left_semi")
     dists = _dist_rows(po_lines).select("po_line_key", "po_key", "dist_key", "dist_gl_account_key", *DIST_QTY)
     j = lines.join(dists, "po_line_key", "left").join(_gl_names(gl), "dist_gl_account_key", "left")
     return j.withColumn("calculated_invoice_quantity", implied_quantity(F.col("ext_amt"), F.col("unit_cost")))
@@ -265,7 +267,8 @@ def extract_invoice_lines(
         h = h.where(F.col("voucher_key") == F.lit(voucher_key))
     if invoice_number is not None:
         h = h.where(F.col("invoice_number") == F.lit(invoice_number))
-    rows = _voucher_line_rows(h, voucher_lines, po_lines, gl)
+    # The inner join with the headers keeps only their lines, so no separate semi-join is needed.
+    rows = _voucher_line_rows(None, voucher_lines, po_lines, gl)
     j = h.select("voucher_key", "invoice_number", "invoice_date", "due_date", "company_id", "vendor_key", "vendor_id", "vendor_name").join(
         rows, "voucher_key", "inner"
     )
