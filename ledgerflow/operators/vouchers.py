@@ -41,18 +41,22 @@ def eligible(staged: DataFrame) -> DataFrame:
     )
 
 
-def take_next(staged: DataFrame, batch_size: int = 100) -> DataFrame:
+def next_invoices(staged: DataFrame, batch_size: int = 100) -> DataFrame:
     """The first ``batch_size`` eligible invoices by company, creation time and id (nulls first).
 
-    ``blank_company``, ``group_company``, ``group_date`` and
-    ``resumed_session`` say where each one goes.
+    Planned as a top-k: every task keeps at most ``batch_size`` rows.
     """
     order = [
         F.col("company_id").asc_nulls_first(),
         F.col("created_at").asc_nulls_first(),
         F.col("staging_id").asc_nulls_first(),
     ]
-    taken = eligible(staged).orderBy(*order).limit(batch_size)
+    return eligible(staged).orderBy(*order).limit(batch_size)
+
+
+def take_next(staged: DataFrame, batch_size: int = 100) -> DataFrame:
+    """``next_invoices`` with ``blank_company``, ``group_company``, ``group_date`` and ``resumed_session``."""
+    taken = next_invoices(staged, batch_size)
     blank = clean_text("company_id").isNull()
     return taken.select(
         "*",

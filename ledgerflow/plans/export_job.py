@@ -1,30 +1,37 @@
 """Daily export: every incremental extract written as a JSON folder for downstream systems.
 
-Each extract goes to ``<root>/<extract>/v=<run_id>/`` as JSON lines with
-null fields written explicitly and nested lines as arrays. A small pointer
-dataset ``<root>/<extract>/_current`` naming the version is written only
-after the folder is complete, so readers that follow the pointer never see
-a partial export.
+Each extract goes to a new folder ``<root>/<extract>/v=<version>/`` as JSON
+lines with null fields written explicitly and nested lines as arrays. A
+one-row pointer naming the version is appended under
+``<root>/<extract>/_current/`` only after the folder is complete; readers
+follow the newest pointer, so they never see a partial export, and no
+earlier export is deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_json_version(df: DataFrame, root: str, name: str, run_id: str) -> str:
-    path = f"{root}/{name}/v={run_id}"
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def write_json_version(df: DataFrame, root: str, name: str, version: str) -> str:
+    path = f"{root}/{name}/v={version}"
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
 
 
-def point_to(spark: SparkSession, root: str, name: str, run_id: str) -> None:
-    spark.createDataFrame([(run_id,)], "version string").write.mode("overwrite").json(f"{root}/{name}/_current")
+def point_to(spark: SparkSession, root: str, name: str, version: str) -> None:
+    stamp = time.time_ns()
+    row = spark.createDataFrame([(version, stamp)], "version string, stamp bigint")
+    row.write.mode("errorifexists").json(f"{root}/{name}/_current/p={stamp}-{uuid.uuid4().hex}")
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str:
-    return spark.read.schema("version string").json(f"{root}/{name}/_current").first().version
+    pointers = spark.read.schema("version string, stamp bigint").json(f"{root}/{name}/_current")
+    return pointers.orderBy(F.col("stamp").desc(), F.col("version").desc()).first().version
 
 
 def read_export(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
@@ -36,8 +43,9 @@ def run_export(spark: SparkSession, extracts: dict[str, DataFrame], root: str, r
     """Writes every extract and returns ``(extract, rows_written)`` counted from the written folders."""
     counts = []
     for name, df in extracts.items():
-        path = write_json_version(df, root, name, run_id)
-        point_to(spark, root, name, run_id)
+        version = f"{run_id}-{uuid.uuid4().hex}"
+        path = write_json_version(df, root, name, version)
+        point_to(spark, root, name, version)
         # Count what was written (one JSON object per line), not what was planned.
         counts.append(spark.read.text(path).select(F.lit(name).alias("extract")).groupBy("extract").count())
     out = counts[0]

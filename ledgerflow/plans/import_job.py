@@ -107,9 +107,14 @@ def run_prepare_import(
     run_ts: str,
     batch_size: int = 100,
 ) -> DataFrame:
-    """Plans, maps and writes one import run; returns one row per taken invoice."""
-    last_key = last_session_key(staged)
-    out = plan_import(staged, gl, company_setup, batch_size, run_ts, last_key)
+    """Plans, maps and writes one import run; returns one row per taken invoice.
+
+    The invoices the run takes (at most ``batch_size``) are materialized
+    once, so the outputs do not each scan the whole staging store again.
+    """
+    last_key = staged.agg(F.coalesce(F.max("session_key"), F.lit(0))).first()[0]
+    taken = Vo.next_invoices(staged, batch_size).checkpoint()
+    out = plan_import(taken, gl, company_setup, batch_size, run_ts, F.lit(last_key).cast("bigint"))
     outcome = out["outcome"].checkpoint()
     out["outcome"] = outcome
     write_run(spark, root, run_id, out, run_ts)

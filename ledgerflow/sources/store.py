@@ -1,21 +1,31 @@
 """The staging store and other append-only outputs, written as one dataset per run.
 
-Parquet has no in-place update, so every job appends: a run writes its rows
-under ``<root>/<table>/run_id=<id>/`` and, only after all of them are
-written, a one-row marker under ``<root>/_commits/run_id=<id>/``. Readers
-take the runs that have a marker, so a failed or half-written run is never
-seen, and a replayed run whose marker exists writes nothing again.
+Parquet has no in-place update, so every job appends and nothing is ever
+deleted. One attempt of a run writes its tables under
+``<root>/<table>/run_id=<id>/attempt=<uuid>/`` and, only after all of them
+are written, a one-row marker ``<root>/_commits/run_id=<id>/attempt=<uuid>/``.
+Readers take, per run, the committed attempt (the earliest marker if two
+attempts ever committed), so a failed or half-written attempt is never seen,
+and a run whose marker exists is not written again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from ledgerflow.schemas import TABLES
 
-_COMMIT = StructType([StructField("run_id", StringType()), StructField("committed_at", TimestampNTZType())])
+_COMMIT = StructType(
+    [
+        StructField("run_id", StringType()),
+        StructField("attempt", StringType()),
+        StructField("committed_at", TimestampNTZType()),
+    ]
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -26,44 +36,54 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def committed_runs(spark: SparkSession, root: str) -> list[str]:
-    """Ids of the runs whose marker exists (the marker table is one row per run)."""
+def committed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """``run_id -> attempt`` of every committed run (the marker table holds one row per commit)."""
     path = f"{root}/_commits"
     if not _exists(spark, path):
-        return []
-    return [r.run_id for r in spark.read.schema(_COMMIT).parquet(path).select("run_id").distinct().collect()]
+        return {}
+    rows = (
+        spark.read.schema(_COMMIT)
+        .parquet(path)
+        .groupBy("run_id")
+        .agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+        .collect()
+    )
+    return {r.run_id: r.attempt for r in rows}
 
 
 def is_committed(spark: SparkSession, root: str, run_id: str) -> bool:
-    return run_id in committed_runs(spark, root)
+    return run_id in committed_attempts(spark, root)
 
 
 def write_run(spark: SparkSession, root: str, run_id: str, tables: dict[str, DataFrame], run_ts) -> bool:
     """Writes each table of one run, then its commit marker. Returns False if the run was committed before."""
     if is_committed(spark, root, run_id):
         return False
+    attempt = uuid.uuid4().hex
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}/run_id={run_id}")
-    marker = spark.createDataFrame([(run_id,)], "run_id string").select(
-        "run_id", F.lit(run_ts).cast("timestamp_ntz").alias("committed_at")
+        df.write.mode("errorifexists").parquet(f"{root}/{name}/run_id={run_id}/attempt={attempt}")
+    marker = spark.createDataFrame([(run_id, attempt)], "run_id string, attempt string").select(
+        "run_id", "attempt", F.current_timestamp().cast("timestamp_ntz").alias("committed_at")
     )
-    marker.write.mode("overwrite").parquet(f"{root}/_commits/run_id={run_id}")
+    marker.write.mode("errorifexists").parquet(f"{root}/_commits/run_id={run_id}/attempt={attempt}")
     return True
 
 
 def read_runs(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame | None:
     """Rows of table ``name`` over all committed runs (with their ``run_id``), or None if there are none."""
-    runs = committed_runs(spark, root)
+    runs = committed_attempts(spark, root)
     if not runs:
         return None
-    paths = [f"{root}/{name}/run_id={r}" for r in runs]
+    paths = [f"{root}/{name}/run_id={r}/attempt={a}" for r, a in sorted(runs.items())]
     paths = [p for p in paths if _exists(spark, p)]
     if not paths:
         return None
     reader = spark.read.option("basePath", f"{root}/{name}")
     if schema is not None:
-        reader = reader.schema(StructType(schema.fields + [StructField("run_id", StringType())]))
-    return reader.parquet(*paths)
+        reader = reader.schema(
+            StructType(schema.fields + [StructField("run_id", StringType()), StructField("attempt", StringType())])
+        )
+    return reader.parquet(*paths).drop("attempt")
 
 
 def staged_store(spark: SparkSession, base: DataFrame, root: str | None) -> DataFrame:

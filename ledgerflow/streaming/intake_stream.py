@@ -14,6 +14,8 @@ writes; a payload id counts once however often its verdict file is seen.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,7 +78,8 @@ def start_verdict_counts(
     )
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        # A replayed epoch writes a second, identical attempt; readers take one attempt per epoch.
+        batch.write.mode("errorifexists").parquet(f"{out}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -84,6 +87,8 @@ def start_verdict_counts(
 
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The complete counts table written by the latest micro-batch."""
-    epochs = spark.read.parquet(out).select(F.max("epoch")).first()[0]
-    return spark.read.parquet(f"{out}/epoch={epochs}")
+    """The complete counts table written by the latest micro-batch (one attempt of it)."""
+    all_rows = spark.read.parquet(out)
+    last = all_rows.agg(F.max("epoch")).first()[0]
+    attempt = all_rows.where(F.col("epoch") == last).agg(F.min("attempt")).first()[0]
+    return spark.read.parquet(f"{out}/epoch={last}/attempt={attempt}")
