@@ -17,9 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Timestamps keep their microseconds (the JSON default format stops at milliseconds).
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_json_version(df: DataFrame, root: str, name: str, version: str) -> str:
     path = f"{root}/{name}/v={version}"
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
     return path
 
 
@@ -36,7 +44,7 @@ def current_version(spark: SparkSession, root: str, name: str) -> str:
 
 def read_export(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """Reads the current version of an exported extract with the extract's schema."""
-    return spark.read.schema(schema).json(f"{root}/{name}/v={current_version(spark, root, name)}")
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(f"{root}/{name}/v={current_version(spark, root, name)}")
 
 
 def run_export(spark: SparkSession, extracts: dict[str, DataFrame], root: str, run_id: str) -> DataFrame:
