@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerflow.functions import variant as V
 from ledgerflow.functions.numbering import running_offsets
@@ -187,19 +188,20 @@ def invoice_type_of(v: Column, k: Column) -> Column:
     )
 
 
-def _present(v: Column) -> Column:
-    """A line field present with a non-null JSON value (cheaper than its full JSON kind)."""
-    return v.isNotNull() & ~F.is_variant_null(v)
-
-
-def _text(v: Column) -> Column:
-    return F.when(_present(v), V.get(v, "$", "string"))
+# Line fields are read as JSON text: one streaming parse of each accepted
+# object, with every line field typed as a string, keeps the field's text
+# (numbers as written, strings unquoted) and is several times cheaper than
+# extracting each field from VARIANT. A line field only needs "present" and
+# "converts", and text answers both; JSON null and absent both read as null.
+LINE_TEXT_SCHEMA = StructType(
+    [StructField("lines", ArrayType(StructType([StructField(w, StringType()) for w in LINE_WIRE_NAMES])))]
+)
 
 
 def line_type_of(r: Column) -> Column:
-    """Mapped line type of a raw line struct, or the type inferred from its PO and receipt line keys."""
-    code = normalize_code(_text(r["v_lineType"]))
-    has_keys = _present(r["v_poLineKey"]) | _present(r["v_rcvrLineKey"])
+    """Mapped line type of a line's text fields, or the type inferred from its PO and receipt line keys."""
+    code = normalize_code(r["lineType"])
+    has_keys = r["poLineKey"].isNotNull() | r["rcvrLineKey"].isNotNull()
     return (
         F.when(code.isin(*LINE_TYPE_PO), F.lit(PO_MATCHED))
         .when(code.isin(*LINE_TYPE_CHARGE), F.lit(ADDITIONAL_CHARGE))
@@ -211,37 +213,36 @@ def line_type_of(r: Column) -> Column:
 
 def line_description_of(r: Column, memo: Column, invoice_number: Column) -> Column:
     """Line description, else the invoice memo, else '<type> for invoice <number>'."""
-    own = clean_text(_text(r["v_description"]))
-    raw_type = _text(r["v_lineType"])
+    own = clean_text(r["description"])
+    raw_type = r["lineType"]
     label = F.when(clean_text(raw_type).isNotNull(), raw_type).otherwise(F.lit("Invoice line"))
     fallback = F.concat(label, F.lit(" for invoice "), F.coalesce(invoice_number, F.lit("")))
     return F.coalesce(own, memo, fallback)
 
 
-def _raw_line(line: Column) -> Column:
-    """Each wire field of a line as VARIANT, with its JSON kind."""
-    vals = [V.get(line, f"$.{w}", "variant").alias(f"v_{w}") for w in LINE_WIRE_NAMES]
-    return F.struct(*vals)
+def _integral_text(t: Column, type_: str) -> Column:
+    d = t.try_cast("decimal(38,6)")
+    return F.when(d == F.floor(d), d.try_cast(type_))
 
 
 def _typed_line(r: Column, memo: Column, invoice_number: Column) -> Column:
-    """Every typed staging value of one line plus the flags validation needs."""
+    """Every typed staging value of one line (from its text fields) plus the flags validation needs."""
     fields = []
     fits = []
     for wire, name, kind in LINE_FIELDS:
-        v = r[f"v_{wire}"]
-        present = _present(v)
+        t = r[wire]
+        present = t.isNotNull()
         if kind == "text":
-            val = clean_text(_text(v))
+            val = clean_text(t)
             fits.append(val.isNull() | (F.length(val) <= LINE_TEXT_LIMITS[name]))
         else:
-            val = {"money": V.as_decimal, "long": V.as_long, "int": V.as_int}[kind](v)
+            val = t.try_cast("decimal(19,4)") if kind == "money" else _integral_text(t, "bigint" if kind == "long" else "int")
             fits.append(~present | val.isNotNull())
         fields.append(val.alias(name))
         fields.append(present.alias(f"has_{name}"))
     line_type = line_type_of(r)
     fits.append(F.length(line_type) <= LINE_TEXT_LIMITS["line_type"])
-    fits.append(_present(r["v_lineAmount"]))
+    fits.append(r["lineAmount"].isNotNull())
     fit = fits[0]
     for f in fits[1:]:
         fit = fit & f
@@ -257,7 +258,8 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
     """Accepted payloads with typed header values, per-line structs and fit flags.
 
     Built in stages (raw JSON values, then their JSON kinds, then typed
-    values) so that each value is extracted and typed once. The returned
+    values) so that each value is extracted and typed once; line fields come
+    from one text parse of the object (``LINE_TEXT_SCHEMA``). The returned
     frame is the common base of normalization, classification, validation,
     totals, duplicates and staging.
     """
@@ -279,7 +281,7 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
     kinds = raw.select(
         "*",
         *[V.json_kind(F.col(f"v_{n}")).alias(f"k_{n}") for n in HEADER_WIRE_TYPES if n != "lines"],
-        F.transform("lines_v", _raw_line).alias("lines_k"),
+        F.from_json("raw_payload", LINE_TEXT_SCHEMA)["lines"].alias("lines_t"),
     )
 
     def f(n: str) -> tuple[Column, Column]:
@@ -318,7 +320,8 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
         V.is_falsy(*f("invoiceDate")).alias("_invoice_date_empty"),
         V.is_falsy(*f("dueDate")).alias("_due_date_empty"),
         F.col("lines_v").isNotNull().alias("_lines_is_array"),
-        F.transform("lines_k", lambda r: _typed_line(r, memo, number)).alias("line_info"),
+        # One typed struct per element of the JSON lines array; a non-object element reads as all-null.
+        F.transform("lines_v", lambda _, i: _typed_line(F.get(F.col("lines_t"), i), memo, number)).alias("line_info"),
     )
 
 
