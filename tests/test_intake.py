@@ -173,3 +173,9 @@ def test_repeated_rows_count_once(spark):
 def test_unicode_white_space_is_trimmed(spark, ws):
     got = I.normalize_invoices(payloads(spark, [(1, po_invoice(invoiceNumber=f"{ws}INV-9{ws}"))])).collect()
     assert got[0].invoice_number == "INV-9"
+
+
+def test_mixed_line_array_reads_object_elements(spark):
+    inv = po_invoice(totalAmount=10, lines=[5, {"lineType": "NON_PO", "lineAmount": 10, "glAccountKey": 1}])
+    got = errors_of(spark, [(1, inv)])[1]
+    assert got == ["line[0].line_amount", "line[0].gl_account_key"]
