@@ -118,12 +118,3 @@ def nest(
     child_type = grouped.schema[name].dataType
     out = parents.join(grouped, key, "left")
     return out.withColumn(name, F.coalesce(F.col(name), F.array().cast(child_type)))
-
-
-def with_broadcast_bound(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is an action on an already small dimension; a side that grows
-    past the bound is joined by the normal shuffle instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -36,23 +36,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def committed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
-    """``run_id -> attempt`` of every committed run (the marker table holds one row per commit)."""
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame | None:
+    """``(run_id, attempt)`` of every committed run, or None before the first commit.
+
+    If two attempts of one run ever committed, the earliest marker wins.
+    """
     path = f"{root}/_commits"
     if not _exists(spark, path):
-        return {}
-    rows = (
+        return None
+    return (
         spark.read.schema(_COMMIT)
         .parquet(path)
         .groupBy("run_id")
         .agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
-        .collect()
     )
-    return {r.run_id: r.attempt for r in rows}
 
 
 def is_committed(spark: SparkSession, root: str, run_id: str) -> bool:
-    return run_id in committed_attempts(spark, root)
+    runs = committed_attempts(spark, root)
+    return runs is not None and runs.where(F.col("run_id") == run_id).limit(1).count() > 0
 
 
 def write_run(spark: SparkSession, root: str, run_id: str, tables: dict[str, DataFrame], run_ts) -> bool:
@@ -70,20 +72,22 @@ def write_run(spark: SparkSession, root: str, run_id: str, tables: dict[str, Dat
 
 
 def read_runs(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame | None:
-    """Rows of table ``name`` over all committed runs (with their ``run_id``), or None if there are none."""
+    """Rows of table ``name`` over all committed runs (with their ``run_id``), or None if there are none.
+
+    The table folder is listed once and joined with the commit markers, so
+    the cost does not grow with a Spark job per run.
+    """
     runs = committed_attempts(spark, root)
-    if not runs:
-        return None
-    paths = [f"{root}/{name}/run_id={r}/attempt={a}" for r, a in sorted(runs.items())]
-    paths = [p for p in paths if _exists(spark, p)]
-    if not paths:
+    path = f"{root}/{name}"
+    if runs is None or not _exists(spark, path):
         return None
-    reader = spark.read.option("basePath", f"{root}/{name}")
+    reader = spark.read
     if schema is not None:
         reader = reader.schema(
             StructType(schema.fields + [StructField("run_id", StringType()), StructField("attempt", StringType())])
         )
-    return reader.parquet(*paths).drop("attempt")
+    rows = reader.parquet(path)
+    return rows.join(runs, ["run_id", "attempt"], "left_semi").drop("attempt")
 
 
 def staged_store(spark: SparkSession, base: DataFrame, root: str | None) -> DataFrame:
