@@ -5,13 +5,14 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from ledgerflow.functions import variant as V
 from ledgerflow.functions.components import min_label_components
+from ledgerflow.functions.numbering import running_offsets
 from ledgerflow.functions.text import clean_text
 from ledgerflow.operators import intake as I
 
@@ -59,11 +60,17 @@ def invoice_resend_chains(payloads: DataFrame) -> DataFrame:
     )
     comp = min_label_components(links, "payload_id", "value")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size"))
-    chained = comp.join(sizes.where(F.col("chain_size") >= 2), "component")
-    w = Window.partitionBy("component").orderBy("payload_id")
-    return chained.select(
+    chained = comp.join(sizes.where(F.col("chain_size") >= 2), "component").checkpoint()
+    # Position inside a chain without a window per chain (a chain may hold a
+    # third of all payloads): rank every member globally by (chain, payload)
+    # with range-partitioned numbering, then subtract the chain's first rank.
+    shift = F.lit(str(2**63)).cast("decimal(38,0)")
+    order = (F.col("component").cast("decimal(38,0)") * shift + F.col("payload_id")).cast("decimal(38,0)")
+    ranked = running_offsets(chained.withColumn("_order", order), "_order", {"_rank": F.lit(1)})
+    first = ranked.groupBy("component").agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, "component").select(
         "payload_id",
         F.col("component").alias("chain_id"),
         "chain_size",
-        F.row_number().over(w).alias("position"),
+        (F.col("_rank") - F.col("_first") + 1).cast("int").alias("position"),
     )

@@ -133,3 +133,20 @@ def test_audit_sample_is_reproducible_and_covers_every_company(spark):
     strata = {r.stratum for r in Es.voucher_audit_sample(v, 0.01, 7).collect()}
     assert strata == {"C0", "C1", "C2"}
     assert 30 - 3 * 5.5 <= len(a) <= 30 + 3 * 5.5 + 3
+
+
+def test_resend_chain_positions(spark):
+    from ledgerflow.operators.identity import invoice_resend_chains
+
+    # Made-up payloads: one invoice resent many times with a changing vendor key, one pair, one single.
+    rows = []
+    for pid in range(10, 70, 3):
+        rows.append((pid, f'{{"invoiceNumber": " inv-7 ", "vendorId": "V", "vendorKey": {pid}}}'))
+    rows += [(100, '{"invoiceNumber": "X", "vendorKey": 1}'), (5, '{"invoiceNumber": "x", "vendorKey": 1}'), (7, '{"invoiceNumber": "solo", "vendorId": "Q"}')]
+    df = spark.createDataFrame(rows, "payload_id bigint, raw string").select(
+        "payload_id", F.lit("2024-01-01").cast("timestamp_ntz").alias("received_at"), F.lit("f").alias("source_file"), "raw")
+    got = {r.payload_id: (r.chain_id, r.chain_size, r.position) for r in invoice_resend_chains(df).collect()}
+    big = sorted(range(10, 70, 3))
+    for i, pid in enumerate(big, 1):
+        assert got[pid] == (10, len(big), i)
+    assert got[5] == (5, 2, 1) and got[100] == (5, 2, 2) and 7 not in got
