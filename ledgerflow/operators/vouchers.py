@@ -62,7 +62,7 @@ def take_next(staged: DataFrame, batch_size: int = 100) -> DataFrame:
         "*",
         blank.alias("blank_company"),
         F.when(~blank, js_trim("company_id")).alias("group_company"),
-        F.when(~blank, F.coalesce(F.col("export_date"), F.to_date("created_at"))).alias("group_date"),
+        F.coalesce(F.col("export_date"), F.to_date("created_at")).alias("group_date"),
         F.when(~blank & (F.col("status") == "PUSHED"), F.col("session_key")).alias("resumed_session"),
     )
 
@@ -70,6 +70,8 @@ def take_next(staged: DataFrame, batch_size: int = 100) -> DataFrame:
 def plan_batches(staged: DataFrame, batch_size: int = 100) -> DataFrame:
     """V1: next invoices grouped by company, export date and resumed session; blank companies apart."""
     t = take_next(staged, batch_size)
+    # Blank-company invoices form one row with null group fields.
+    t = t.withColumn("group_date", F.when(~F.col("blank_company"), F.col("group_date")))
     keys = ["group_company", "group_date", "resumed_session", "blank_company"]
     return t.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("invoices"),
