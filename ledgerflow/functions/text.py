@@ -57,8 +57,3 @@ def dup_part(c: Column | str) -> Column:
 def left(c: Column | str, n: int) -> Column:
     """First ``n`` characters, null stays null."""
     return F.substring(col_(c), 1, n)
-
-
-def starts_with_literal(c: Column | str, prefix: Column) -> Column:
-    """Literal prefix test; '_' and '%' in the prefix are plain characters."""
-    return col_(c).startswith(prefix)
