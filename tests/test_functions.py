@@ -150,3 +150,32 @@ def test_resend_chain_positions(spark):
     for i, pid in enumerate(big, 1):
         assert got[pid] == (10, len(big), i)
     assert got[5] == (5, 2, 1) and got[100] == (5, 2, 2) and 7 not in got
+
+
+def test_latest_per_key_equals_anti_join_with_hot_key(spark):
+    from ledgerflow.functions.tables import latest_per_key
+
+    rng = random.Random(11)
+    rows = []
+    for k in range(600):
+        company = "HOT" if k % 3 == 0 else rng.choice(["A", "b ", "B", None])
+        number = "1" if k % 3 == 0 else rng.choice(["10", "11", "12 ", None])
+        when = None if k % 17 == 0 else dt.datetime(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 5))
+        rows.append((k, company, number, "d", 1, when))
+    gl = spark.createDataFrame(rows, TABLES["gl_accounts"])
+    got = {r.gl_account_key for r in latest_per_key(gl, E.gl_version_keys(), "updated_at", "gl_account_key").collect()}
+
+    def key(r):
+        return None if r[1] is None or r[2] is None else (r[1].rstrip().upper(), r[2].rstrip().upper())
+
+    want = set()
+    for r in rows:
+        if key(r) is None or r[5] is None:
+            want.add(r[0])
+            continue
+        beaten = any(
+            key(o) == key(r) and o[5] is not None and (o[5] > r[5] or (o[5] == r[5] and o[0] > r[0])) for o in rows
+        )
+        if not beaten:
+            want.add(r[0])
+    assert got == want
