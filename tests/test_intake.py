@@ -179,3 +179,43 @@ def test_mixed_line_array_reads_object_elements(spark):
     inv = po_invoice(totalAmount=10, lines=[5, {"lineType": "NON_PO", "lineAmount": 10, "glAccountKey": 1}])
     got = errors_of(spark, [(1, inv)])[1]
     assert got == ["line[0].line_amount", "line[0].gl_account_key"]
+
+
+def test_verdicts_equal_one_at_a_time_model(spark):
+    import random
+
+    rng = random.Random(21)
+    items = []
+    kinds = {}
+    for pid in range(1, 121):
+        kind = rng.choice(["ok", "ok", "ok", "invalid", "unstorable", "vendor_key_only"])
+        num = f"N-{rng.randint(1, 12)}"
+        inv = po_invoice(invoiceNumber=rng.choice([num, f" {num.lower()} "]))
+        if kind == "invalid":
+            inv["totalAmount"] = 1
+        elif kind == "unstorable":
+            inv["invoiceNumber"] = "   "
+        elif kind == "vendor_key_only":
+            del inv["vendorId"]
+            inv["vendorKey"] = 4
+        items.append((pid, inv))
+        kinds[pid] = (kind, num.upper())
+    got = verdicts(spark, items)
+    # One-at-a-time model: arrival order, a key received once stays taken.
+    taken = set()
+    for pid in sorted(kinds):
+        kind, key = kinds[pid]
+        has_key = kind in ("ok", "invalid")
+        if has_key and key in taken:
+            want = "duplicate"
+        elif kind == "invalid":
+            want = "invalid"
+        elif kind == "unstorable":
+            want = "unstorable"
+        else:
+            want = "received"
+            if has_key:
+                taken.add(key)
+        assert got[pid].verdict == want, (pid, kind, got[pid].verdict, want)
+    received = sorted(p for p in kinds if got[p].verdict == "received")
+    assert [got[p].staging_id for p in received] == list(range(1, len(received) + 1))
