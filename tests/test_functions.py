@@ -179,3 +179,50 @@ def test_latest_per_key_equals_anti_join_with_hot_key(spark):
         if not beaten:
             want.add(r[0])
     assert got == want
+
+
+def test_vendor_clusters_equal_union_find(spark, data_dir):
+    import re
+    import unicodedata
+
+    from ledgerflow.operators.identity import vendor_identity_clusters
+    from ledgerflow.sources.tables import read_table
+
+    vendors = read_table(spark, f"{data_dir}/odd", "ap_vendors")
+    rows = vendors.collect()
+    ws = r"[\s   -     　﻿]+"
+
+    def nid(v):
+        t = re.sub(f"^{ws}|{ws}$", "", v or "")
+        return t.upper() or None
+
+    def nname(v):
+        if v is None:
+            return None
+        t = re.sub(ws, " ", unicodedata.normalize("NFKC", v.lower())).strip(" ")
+        return t or None
+
+    parent = {r.vendor_key: r.vendor_key for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    first = {}
+    for r in rows:
+        for value in (("I", nid(r.vendor_id)), ("N", nname(r.vendor_name))):
+            if value[1] is None:
+                continue
+            if value in first:
+                a, b = find(first[value]), find(r.vendor_key)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first[value] = r.vendor_key
+    members = {}
+    for k in parent:
+        members.setdefault(find(k), []).append(k)
+    want = {k: (min(m), len(m)) for m in members.values() for k in m}
+    got = {r.vendor_key: (r.cluster_id, r.cluster_size) for r in vendor_identity_clusters(vendors).collect()}
+    assert got == want
