@@ -37,15 +37,25 @@ def local_session(app: str = "ledgerflow", cores: int = 8) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions have no SparkContext
+        return None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``; set to a new temporary folder only if unset."""
+    sc = _context(spark)
     current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and sc is not None:
+        current = sc.getCheckpointDir()
     if not current:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        current = sc_dir or tempfile.mkdtemp(prefix="ledgerflow-")
+        current = tempfile.mkdtemp(prefix="ledgerflow-")
         spark.conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
