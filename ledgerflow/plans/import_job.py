@@ -117,7 +117,8 @@ def run_prepare_import(
     out = plan_import(taken, gl, company_setup, batch_size, run_ts, F.lit(last_key).cast("bigint"))
     outcome = out["outcome"].checkpoint()
     out["outcome"] = outcome
-    write_run(spark, root, run_id, out, run_ts)
+    if write_run(spark, root, run_id, out, run_ts):
+        return outcome
     return read_runs(spark, root, "outcome").where(F.col("run_id") == run_id).drop("run_id")
 
 
@@ -148,11 +149,13 @@ def run_push_requests(
         F.lit("Rows written to import tables on request").alias("message"),
         ts.alias("processed_at"),
     )
-    write_run(
+    written = write_run(
         spark,
         root,
         run_id,
         {"push_requests": verdicts, "import_headers": headers, "import_details": details, "status_events": events},
         run_ts,
     )
+    if written:
+        return verdicts
     return read_runs(spark, root, "push_requests").where(F.col("run_id") == run_id).drop("run_id")

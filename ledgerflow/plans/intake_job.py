@@ -51,8 +51,10 @@ def run_intake(
         {"staged_invoices": rows, VERDICTS: verdicts.select(*I.VERDICT_COLUMNS, "received_at", "company_id")},
         run_ts,
     )
+    if written:
+        return verdicts.select(*I.VERDICT_COLUMNS)
     out = read_runs(spark, root, VERDICTS)
-    if not written and out is None:
+    if out is None:
         return verdicts.select(*I.VERDICT_COLUMNS)
     return out.where(F.col("run_id") == run_id).select(*I.VERDICT_COLUMNS)
 

@@ -40,7 +40,7 @@ def run_reconcile(
         F.when(F.col("outcome") == "IMPORTED", F.lit(IMPORTED_MESSAGE)).otherwise(F.col("message")).alias("message"),
         ts.alias("processed_at"),
     )
-    write_run(
+    written = write_run(
         spark,
         root,
         run_id,
@@ -52,6 +52,8 @@ def run_reconcile(
         },
         run_ts,
     )
+    if written:
+        return outcomes.select(*R.OUTCOME_COLUMNS)
     return read_runs(spark, root, "outcomes").where(F.col("run_id") == run_id).drop("run_id")
 
 
@@ -73,5 +75,6 @@ def run_requeue(
     current = R.invoice_status(staged, None if events is None else events.drop("run_id"))
     report, new_events = R.requeue_invoices(requested, current, F.lit(run_ts))
     report = report.checkpoint()
-    write_run(spark, root, run_id, {"requeue_report": report, "status_events": new_events}, run_ts)
+    if write_run(spark, root, run_id, {"requeue_report": report, "status_events": new_events}, run_ts):
+        return report
     return read_runs(spark, root, "requeue_report").where(F.col("run_id") == run_id).drop("run_id")
