@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm import repeats
+from ledgerflow.llm import phrases, repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and a digest of every document after cutting passages that appear earlier in the corpus."""
     return repeats.digest(repeats.remove_repeats(_table(spark, folder, "documents")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and whether that spoils it."""
+    return phrases.digest(phrases.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")))

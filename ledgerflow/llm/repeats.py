@@ -24,8 +24,8 @@ WINDOW = 20
 #: Words of the runs that minimisers are chosen from: long enough that no run is frequent by chance.
 RUN = 4
 #: Text that one bucket should receive.
-BUCKET_BYTES = 4_000_000
-TASK_BYTES = 8_000_000
+BUCKET_BYTES = 2_000_000
+TASK_BYTES = 6_000_000
 
 _PARTS = "bucket long, docs binary, starts binary, text binary, seen binary"
 _SPANS = "doc_id long, start int, words int"

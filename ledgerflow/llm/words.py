@@ -77,18 +77,34 @@ def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = False) -> Wor
     begins[cuts] = mask[cuts]
     ends[cuts - 1] = mask[cuts - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    size = end - start
-    if len(start):
-        at = np.flatnonzero(mask)
-        first_byte = np.cumsum(size) - size
-        power = np.cumprod(np.full(int(size.max()), _MULT, np.uint64))
-        value = _BYTE_VALUE[data[at]] * power[np.arange(len(at)) - np.repeat(first_byte, size)]
-        hashes = mix(np.add.reduceat(value, first_byte))
-    else:
-        hashes = np.empty(0, np.uint64)
     first = np.searchsorted(start, bounds)
     row = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(data, start, end, hashes, row, first)
+    return Words(data, start, end, _hashes(data, start, end), row, first)
+
+
+def _pieces(size: np.ndarray) -> Iterator[slice]:
+    """Runs of words with about 500 KB together, so that arrays with a value per byte stay small."""
+    cuts = np.append(0, np.flatnonzero(np.diff(np.cumsum(size) // 500_000)) + 1)
+    for a, b in zip(cuts, np.append(cuts[1:], len(size))):
+        if b > a:
+            yield slice(a, b)
+
+
+def _bytes_of(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte's place in its word, and where the words' bytes begin in that array."""
+    before = np.cumsum(size) - size
+    return np.arange(int(size.sum())) - np.repeat(before, size), before
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    size = end - start
+    out = np.empty(len(start), np.uint64)
+    power = np.cumprod(np.full(int(size.max(initial=0)), _MULT, np.uint64))
+    for part in _pieces(size):
+        place, before = _bytes_of(start[part], size[part])
+        value = _BYTE_VALUE[data[place + np.repeat(start[part], size[part])]] * power[place]
+        out[part] = mix(np.add.reduceat(value, before))
+    return out
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -108,10 +124,10 @@ def packed(w: Words, keep: np.ndarray | None = None) -> tuple[bytes, np.ndarray]
     chosen = np.ones(len(w.start), bool) if keep is None else keep
     start, size = w.start[chosen], (w.end - w.start)[chosen]
     out = np.full(int(size.sum()) + len(size), 32, np.uint8)
-    before = np.cumsum(size) - size
-    local = np.arange(int(size.sum())) - np.repeat(before, size)
-    out[local + np.repeat(before + np.arange(len(size)), size)] = w.data[local + np.repeat(start, size)]
-    word_at = np.append(before + np.arange(len(size)), len(out))
+    word_at = np.append(0, np.cumsum(size + 1))
+    for part in _pieces(size):
+        place, _ = _bytes_of(start[part], size[part])
+        out[place + np.repeat(word_at[:-1][part], size[part])] = w.data[place + np.repeat(start[part], size[part])]
     return out.tobytes(), word_at[np.append(0, np.cumsum(chosen))[w.first]]
 
 
