@@ -11,8 +11,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from ledgerflow.functions import variant as V
-from ledgerflow.functions.components import min_label_components
+from ledgerflow.functions.components import shared_value_components
 from ledgerflow.functions.numbering import running_offsets
+from ledgerflow.functions.skew import join_heavy_keys
 from ledgerflow.functions.text import clean_text
 from ledgerflow.operators import intake as I
 
@@ -39,11 +40,11 @@ def vendor_identity_clusters(vendors: DataFrame) -> DataFrame:
     links = v.select("vendor_key", F.concat(F.lit("I:"), "nid").alias("value")).unionByName(
         v.select("vendor_key", F.concat(F.lit("N:"), "nname").alias("value"))
     )
-    comp = min_label_components(links, "vendor_key", "value")
+    comp = shared_value_components(links, "vendor_key", "value")
     all_v = vendors.select("vendor_key").distinct().join(comp, "vendor_key", "left")
-    all_v = all_v.select("vendor_key", F.coalesce("component", "vendor_key").alias("cluster_id"))
-    sizes = all_v.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return all_v.join(sizes, "cluster_id").select("vendor_key", "cluster_id", "cluster_size")
+    all_v = all_v.select("vendor_key", F.coalesce("component", "vendor_key").alias("cluster_id")).checkpoint()
+    sizes = all_v.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).withColumn("_n", F.col("cluster_size"))
+    return join_heavy_keys(all_v, sizes, "cluster_id", "_n", all_v.count()).select("vendor_key", "cluster_id", "cluster_size")
 
 
 def invoice_resend_chains(payloads: DataFrame) -> DataFrame:
@@ -58,17 +59,19 @@ def invoice_resend_chains(payloads: DataFrame) -> DataFrame:
     links = k.select("payload_id", F.concat(F.lit("V:"), "num", F.lit("|"), "vid").alias("value")).unionByName(
         k.select("payload_id", F.concat(F.lit("K:"), "num", F.lit("|"), "vkey").alias("value"))
     )
-    comp = min_label_components(links, "payload_id", "value")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size"))
-    chained = comp.join(sizes.where(F.col("chain_size") >= 2), "component").checkpoint()
+    comp = shared_value_components(links, "payload_id", "value")
+    comp = comp.checkpoint()
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size")).withColumn("_n", F.col("chain_size"))
+    chained = join_heavy_keys(comp, sizes, "component", "_n", comp.count()).where("chain_size >= 2").checkpoint()
     # Position inside a chain without a window per chain (a chain may hold a
     # third of all payloads): rank every member globally by (chain, payload)
     # with range-partitioned numbering, then subtract the chain's first rank.
     shift = F.lit(str(2**63)).cast("decimal(38,0)")
     order = (F.col("component").cast("decimal(38,0)") * shift + F.col("payload_id")).cast("decimal(38,0)")
     ranked = running_offsets(chained.withColumn("_order", order), "_order", {"_rank": F.lit(1)})
-    first = ranked.groupBy("component").agg(F.min("_rank").alias("_first"))
-    return ranked.join(first, "component").select(
+    ranked = ranked.checkpoint()
+    first = ranked.groupBy("component").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    return join_heavy_keys(ranked, first, "component", "_n", ranked.count()).select(
         "payload_id",
         F.col("component").alias("chain_id"),
         "chain_size",

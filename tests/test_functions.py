@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.components import min_label_components
+from ledgerflow.functions.components import link_components, shared_value_components
 from ledgerflow.functions.numbering import running_offsets
 from ledgerflow.functions.tables import clamp_page
 from ledgerflow.operators import estimates as Es
@@ -27,6 +27,15 @@ def test_running_offsets_equal_brute_force(spark):
         before += w[i]
 
 
+def test_components_of_a_long_chain_and_a_hot_node(spark):
+    chain = [(i, i + 1) for i in range(1000, 1300)]
+    star = [(5, i) for i in range(2000, 5000)]
+    df = spark.createDataFrame(chain + star + [(7, 7), (8, None)], "a long, b long")
+    got = {r.node: r.component for r in link_components(df, "a", "b").collect()}
+    want = {i: 1000 for i in range(1000, 1301)} | {i: 5 for i in [5, *range(2000, 5000)]} | {7: 7}
+    assert got == want
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(5)
     links = [(n, f"v{rng.randint(0, 60)}") for n in range(200) for _ in range(rng.randint(0, 2))]
@@ -47,7 +56,7 @@ def test_components_equal_union_find(spark):
         groups.setdefault(find(("n", n)), []).append(n)
     want = {n: min(g) for g in groups.values() for n in g}
     df = spark.createDataFrame(links, "node bigint, value string")
-    got = {r.node: r.component for r in min_label_components(df, "node", "value").collect()}
+    got = {r.node: r.component for r in shared_value_components(df, "node", "value").collect()}
     assert got == want
 
 
