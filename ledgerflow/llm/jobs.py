@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm import phrases, repeats
+from ledgerflow.llm import neighbours, phrases, repeats, secrets, shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,19 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, and whether that spoils it."""
     return phrases.digest(phrases.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20, relax=3.0)
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, weak candidates only beside their complementary parts."""
+    return secrets.digest(secrets.scan_secrets(_table(spark, folder, "documents")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents dealt to 16 shards of near equal bytes, equal texts together."""
+    return shards.digest(shards.balanced_shards(_table(spark, folder, "documents")))
