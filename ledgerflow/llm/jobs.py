@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.llm import neighbours, phrases, repeats, secrets, shards
+from ledgerflow.llm import interpolation, neighbours, phrases, repeats, secrets, shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _held_out(fold: int) -> Column:
+    """Whether a document is kept from training: one fold of five by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == fold
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under an n-gram model that four fifths of them trained."""
+    scored = interpolation.score_texts(_table(spark, folder, "documents"), ~_held_out(1))
+    return scored.select("doc_id", _held_out(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and a digest of every document after cutting passages that appear earlier in the corpus."""
     return repeats.digest(repeats.remove_repeats(_table(spark, folder, "documents")))
