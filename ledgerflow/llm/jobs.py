@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import interpolation, neighbours, phrases, repeats, secrets, shards
+from ledgerflow.llm import interpolation, neighbours, phrases, repeats, secrets, shards, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +17,12 @@ def _held_out(fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == fold
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a classifier trained on labels of four fifths of them."""
+    scored = toxicity.toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~_held_out(0))
+    return scored.select("doc_id", _held_out(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under an n-gram model that four fifths of them trained."""
     scored = interpolation.score_texts(_table(spark, folder, "documents"), ~_held_out(1))
