@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import interpolation, neighbours, phrases, repeats, secrets, shards, toxicity
+from ledgerflow.llm import interpolation, near_copies, near_lines, neighbours, phrases, repeats, secrets, shards, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,13 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents dealt to 16 shards of near equal bytes, equal texts together."""
     return shards.digest(shards.balanced_shards(_table(spark, folder, "documents")))
+
+
+def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of every document nearly repeat an earlier line of the corpus."""
+    return near_lines.line_counts(_table(spark, folder, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that every document belongs to."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))
