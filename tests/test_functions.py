@@ -235,3 +235,12 @@ def test_vendor_clusters_equal_union_find(spark, data_dir):
     want = {k: (min(m), len(m)) for m in members.values() for k in m}
     got = {r.vendor_key: (r.cluster_id, r.cluster_size) for r in vendor_identity_clusters(vendors).collect()}
     assert got == want
+
+
+def test_prefilter_keeps_every_partner(spark):
+    from ledgerflow.functions.prefilter import with_probable_partner
+
+    rows = spark.range(20_000).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    keys = spark.range(0, 20_000, 50).withColumnRenamed("id", "k")
+    got = with_probable_partner(rows, keys, "k")
+    assert got.columns == ["k", "v"] and got.join(keys, "k").count() == 400 and got.count() < 500
