@@ -1,7 +1,7 @@
 """Finds documents that are nearly the same text in nearly the same order, by order MinHash.
 
 A document's word runs are labelled with their occurrence number. Each sketch
-takes the two labelled runs with the smallest hashes and keeps the order in
+takes the four labelled runs with the smallest hashes and keeps the order in
 which they stand in the text, so texts agree on it if they share most runs and
 their order. Texts that agree on any sketch are compared by aligning their runs
 within a band as wide as the similarity asked for allows.
@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.prefilter import with_probable_partner
 from ledgerflow.functions.skew import join_heavy_keys
 from ledgerflow.llm.linking import similar_classes
 from ledgerflow.llm.words import SPACED, Words, chunks, mix, run_hash, run_starts, split_words
 from ledgerflow.session import shared_folder
 
-#: Words of a run, sketches of a document, and the part of all runs that aligned ones must make up.
-RUN, SKETCHES, SIMILARITY = 5, 12, 0.8
+#: Words of a run, and the part of all runs that aligned ones must make up.
+RUN, SIMILARITY = 5, 0.8
+#: Sketches of a document, and runs in each. Texts just similar enough miss all with a probability of (1 - 0.8**4)**16 = 0.0002.
+SKETCHES, SAMPLED = 16, 4
 
 _SALTS = np.random.default_rng(11).integers(1, 2**63, SKETCHES, dtype=np.uint64)
 _NONE = np.uint64(2**64 - 1)
@@ -64,14 +67,16 @@ def sketches(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
     begin = first[full]
     for k, salt in enumerate(_SALTS):
         h, held = mix(runs ^ salt), []
-        for _ in range(2):
+        for _ in range(SAMPLED):
             low = np.minimum.reduceat(h, begin)
             at = np.flatnonzero(h == np.repeat(low, size[full]))
             at = at[np.searchsorted(at, begin)]  # the first, should all runs be used up
             held.append(at)
             h[at] = _NONE
-        a, b = np.minimum(*held), np.maximum(*held)
-        out[full, k] = mix(mix(runs[a] + salt) + runs[b]).view(np.int64)
+        sketch = np.full(len(full), salt)
+        for at in np.sort(held, axis=0):
+            sketch = mix(sketch * np.uint64(3) + runs[at])
+        out[full, k] = sketch.view(np.int64)
     return out
 
 
@@ -79,7 +84,7 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Runs that two texts share in the same order, as a part of all their runs; 0 if below ``least``."""
     total = len(a) + len(b)
     need = total * least / (1 + least)
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(a, b, return_indices=True)
     near = np.abs(i - j) <= total - 2 * need + 1e-9  # runs further apart cannot both be aligned
     i, j = i[near], j[near]
     if len(i) < need - 1e-9:
@@ -110,7 +115,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches, "text"):
         runs, first = labelled_runs(split_words(part.column("text"), SPACED, lower=True))
-        yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(runs.view(np.int64)))], ["node", "runs"])
+        yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array((runs >> np.uint64(33)).astype(np.int32)))], ["node", "runs"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +140,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
     keys = texts.select("node", F.posexplode("sketches").alias("k", "sketch")).select(F.xxhash64("k", "sketch").alias("key"), "node")
     often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = join_heavy_keys(keys, often, "key", "n", SKETCHES * texts.count()).checkpoint()
-    wanted = members.select("node").distinct()
-    runs = documents.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").mapInArrow(_runs_of, "node long, runs array<long>").checkpoint()
+    wanted = members.select("node").distinct().checkpoint()
+    found = with_probable_partner(documents.select(F.col("doc_id").alias("node"), "text"), wanted, "node").join(wanted, "node")
+    runs = found.mapInArrow(_runs_of, "node long, runs array<int>").checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
         left, right = runs.select(F.col("node").alias("a"), F.col("runs").alias("left")), runs.select(F.col("node").alias("b"), F.col("runs").alias("right"))
