@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.prefilter import with_probable_partner
 from ledgerflow.functions.skew import join_heavy_keys
 from ledgerflow.llm.linking import similar_classes
 from ledgerflow.session import shared_folder
 
 #: Characters of a shingle, similarity that makes lines repeats, and words that a line needs to be compared at all.
-SHINGLE, SIMILARITY, LEAST_WORDS = 8, 0.8, 5
+SHINGLE, SIMILARITY, LEAST_WORDS = 12, 0.8, 5
 #: Lines with the similarity asked for agree on some band with a probability of 1 - (1 - 0.8**3)**7 = 0.993.
 BANDS, BAND_ROWS = 7, 3
 
@@ -36,12 +37,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _bands(lines: DataFrame) -> DataFrame:
     """``(node, bands)``: one key per band of each distinct line's signature."""
-    hashes = -(-BANDS * BAND_ROWS // 2)  # each gives two values of 32 bits
-    grams = lines.select("node", F.explode(_shingles(F.col("line"))).alias("gram"))
-    grams = grams.select("node", *[F.xxhash64("gram", F.lit(i)).alias(f"h{i}") for i in range(hashes)])
-    low = [F.min(F.col(f"h{i}").bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"m{2 * i}") for i in range(hashes)]
-    high = [F.min(F.shiftrightunsigned(f"h{i}", 32)).alias(f"m{2 * i + 1}") for i in range(hashes)]
-    signed = grams.groupBy("node").agg(*low, *high)
+    grams = lines.select("node", F.explode(_shingles(F.col("line"))).alias("gram")).select("node", F.xxhash64("gram").alias("gram"))
+    signed = grams.groupBy("node").agg(*[F.min(F.hash("gram", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_ROWS)])
     keys = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
     return signed.select("node", F.array(*keys).alias("bands"))
 
@@ -59,11 +56,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     keys = bands.select("node", F.explode("bands").alias("key"))
     often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = join_heavy_keys(keys, often, "key", "n", BANDS * bands.count()).select("key", "node").checkpoint()
-    texts = lines.select("node", "line").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
-    sets = texts.select("node", F.array_distinct(_shingles(F.col("line"))).alias("set")).checkpoint()
+    wanted = members.select("node").distinct().checkpoint()
+    texts = with_probable_partner(lines.select("node", "line"), wanted, "node").dropDuplicates(["node"]).join(wanted, "node").checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
+        a, b = (texts.select(F.col("node").alias(x), F.array_distinct(_shingles(F.col("line"))).alias(f"set_{x}")) for x in "ab")
         shared = F.size(F.array_intersect("set_a", "set_b"))
         both = pairs.join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
         return both.where(F.col("shared") >= SIMILARITY * (F.col("sizes") - F.col("shared"))).select("a", "b")

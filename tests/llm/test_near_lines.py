@@ -9,7 +9,7 @@ SCHEMA = "doc_id long, text string, lines string"
 
 
 def shingles(line):
-    return {line[m.start() : m.start() + 8] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
+    return {line[m.start() : m.start() + 12] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
 
 
 def by_all_pairs(rows):
