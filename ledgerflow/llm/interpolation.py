@@ -39,11 +39,13 @@ EM_ROUNDS = 60
 
 #: Stands after a text's last word, and before its first.
 _END = np.uint64(0x5BF03635AD1B2A77)
+#: Left out of pairs' keys, which are most of what is sent: 56 bits tell them apart well enough.
+_LOW = np.uint64(0xFF)
 
 
 def _squeeze(values: np.ndarray) -> bytes:
     """Compresses integers with their bytes sorted by significance."""
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
 
 
 def _unsqueeze(data: bytes, kind: type) -> np.ndarray:
@@ -55,7 +57,7 @@ def _unsqueeze(data: bytes, kind: type) -> np.ndarray:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches, "text", BLOCK_BYTES):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7))) as out:
             out.write_batch(part)
         first = pc.min(part.column("doc_id")).as_py()
         yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "rows"])
@@ -70,7 +72,7 @@ class _Block:
         token, context = np.insert(w.hash, w.first[1:], _END), np.insert(w.hash, w.first[:-1], _END)
         self.row = np.repeat(np.arange(self.rows.num_rows), np.diff(w.first) + 1)
         one = np.uint64(1)
-        self.word, self.context, self.pair = token | one, context | one, mix(context * np.uint64(0xD6E8FEB86659FD93) + token) & ~one
+        self.word, self.context, self.pair = token | one, context | one, mix(context * np.uint64(0xD6E8FEB86659FD93) + token) & ~_LOW
         both = np.sort(np.concatenate([self.word, self.pair]))
         self.keys = both[np.append(True, both[1:] != both[:-1])]
 
@@ -203,10 +205,12 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     asked = blocks.mapInArrow(_ask(2 + size // BUCKET_BYTES), "bucket long, block long, keys binary, trained binary, deleted binary")
     replies = asked.groupBy("bucket").applyInArrow(
         _add_up, "block long, bucket long, trained binary, deleted binary, types long, tokens long, deleted_tokens long"
-    ).checkpoint()
-    types, tokens, deleted = (x or 0 for x in replies.agg(F.sum("types"), F.sum("tokens"), F.sum("deleted_tokens")).first())
-    per_block = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "trained", "deleted")).alias("replies"))
-    answered = blocks.join(per_block, "block").select("rows", "replies").checkpoint()
+    )
+    sums = ["types", "tokens", "deleted_tokens"]
+    per_block = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "trained", "deleted")).alias("replies"), *[F.sum(x).alias(x) for x in sums])
+    answered = blocks.join(per_block, "block").select("rows", "replies", *sums).checkpoint()
+    types, tokens, deleted = (x or 0 for x in answered.agg(*[F.sum(x) for x in sums]).first())
+    answered = answered.select("rows", "replies")
     cells = answered.mapInArrow(_held_out_cells(tokens - deleted, types), "bucket long, after long, alone long, n long")
     cells = cells.groupBy("bucket", "after", "alone").agg(F.sum("n").alias("n")).toPandas()  # as many as rounded probabilities
     for name in ("after", "alone"):
