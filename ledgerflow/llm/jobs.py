@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import interpolation, near_copies, near_lines, neighbours, phrases, repeats, secrets, shards, toxicity
+from ledgerflow.llm import interpolation, near_copies, near_lines, neighbours, phrases, pieces, repeats, secrets, shards, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +65,13 @@ def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of exact and near copies that every document belongs to."""
     return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with whether they decode to its text."""
+    return pieces.encode_texts(_table(spark, folder, "documents"), piece_model())
