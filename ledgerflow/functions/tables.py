@@ -42,6 +42,10 @@ class Page:
     offset: int
 
 
+#: Beyond this many rows a page is first compared with the row count, as most such pages lie past the end.
+MAX_SORTED = 1_000_000
+
+
 def clamp_page(page=None, page_size=None, default_size: int = 100, max_size: int = 500, offset=None) -> Page:
     """Page at least 1; size defaulted when missing, 0 or unparsable, then clamped to 1..max.
 
@@ -66,6 +70,9 @@ def paginate(df: DataFrame, order: list[Column], page: Page, position: str | Non
     ``offset + size`` rows, so deep pages cost more and bulk work should use
     the unpaged extract.
     """
+    if page.offset >= MAX_SORTED and df.count() <= page.offset:
+        empty = df.limit(0)
+        return empty if position is None else empty.withColumn(position, F.lit(0).cast("bigint"))
     top = df.orderBy(*order).limit(page.offset + page.size)
     if position is None:
         return top.offset(page.offset)

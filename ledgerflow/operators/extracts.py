@@ -521,9 +521,10 @@ def extract_receipts(
         "po_number",
         F.col("po_line_no").alias("po_line_number"),
         F.col("po_item_key").alias("item_key"),
-        sql_trim("po_line_description").alias("line_description"),
         "dist_key",
-        *DIST_QTY,
+        "qty_ordered",
+        "qty_received",
+        "qty_invoiced",
     )
 
 

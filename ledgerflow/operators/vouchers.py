@@ -291,7 +291,7 @@ def resolve_push_requests(requests: DataFrame, staged: DataFrame) -> DataFrame:
         F.coalesce(F.size("lines"), F.lit(0)).alias("_lines"),
     )
     j = r.join(s, "_target", "left")
-    has_id = F.col("_req_id").isNotNull() | (F.col("_num").isNotNull() & (F.col("_num") != ""))
+    has_id = F.col("_req_id").isNotNull() | F.col("_num").isNotNull()
     verdict = (
         F.when(~has_id, F.lit("no_identifier"))
         .when(F.col("_found").isNull(), F.lit("not_found"))

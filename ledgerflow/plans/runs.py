@@ -98,12 +98,11 @@ def extract_receipts(spark, folder):
 
 
 def _extracts(t: Tables) -> dict[str, DataFrame]:
-    inv_lines = E.extract_invoice_lines(t.vouchers, t.ap_vendors, t.voucher_lines, t.po_lines, t.gl_accounts, UPDATED_SINCE)
     return {
         "extract_vendors": E.extract_vendors(t.ap_vendors, UPDATED_SINCE),
         "extract_gl_accounts": E.extract_gl_accounts(t.gl_accounts, UPDATED_SINCE),
         "extract_open_invoices": E.extract_open_invoices(t.vouchers, t.ap_vendors, UPDATED_SINCE),
-        "extract_invoice_lines": inv_lines,
+        "extract_invoice_lines": extract_invoice_lines(t.spark, t.folder),
         "extract_invoices_with_lines": E.extract_invoices_with_lines(
             t.vouchers, t.ap_vendors, t.voucher_lines, t.po_lines, t.purchase_orders, t.receipts, t.gl_accounts, UPDATED_SINCE
         ),

@@ -46,12 +46,18 @@ def _context(spark: SparkSession):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; set to a new temporary folder only if unset."""
+    """The session's ``spark.checkpoint.dir``.
+
+    Where it is unset, a local session gets a new temporary folder; on a
+    cluster that is an error, since executors could not see each other's files.
+    """
     sc = _context(spark)
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current and sc is not None:
         current = sc.getCheckpointDir()
     if not current:
+        if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="ledgerflow-")
         spark.conf.set("spark.checkpoint.dir", current)
     if sc is not None and not sc.getCheckpointDir():

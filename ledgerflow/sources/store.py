@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -32,7 +33,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("parquet").load(path).limit(0).collect()
         return True
-    except Exception:  # a missing folder reads as an analysis error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

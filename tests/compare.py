@@ -24,7 +24,7 @@ def norm(v):
     if isinstance(v, (np.bool_,)):
         return bool(v)
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return v.normalize() + 0  # exact; equal values with other scales are equal
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
