@@ -8,15 +8,25 @@ with another type". All of it runs inside the JVM; no Python UDF is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import clean_text, col_
+from ledgerflow.functions.text import clean_text
 
+#: Holds any storable amount, and what such amounts add up to, with more decimals than are stored.
+EXACT = "decimal(37,10)"
 
-def parse(raw: Column | str) -> Column:
-    """Parse JSON text to VARIANT; malformed text or a repeated object key gives null."""
-    return F.try_parse_json(col_(raw))
+
+def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``: the VARIANT of JSON ``text``, null if malformed, with a repeated key, or followed by more text.
+
+    The parser ignores what follows the first value. So the text is parsed as
+    the first of two elements, and the second, its checksum, must come next.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = get(F.col("_pair"), "$[1]", "bigint") == mark
+    return rows.withColumn("_pair", pair).withColumn(name, F.when(whole, get(F.col("_pair"), "$[0]"))).drop("_pair")
 
 
 def get(v: Column, path: str, type_: str = "variant") -> Column:
@@ -85,6 +95,11 @@ def as_decimal(v: Column, precision: int = 19, scale: int = 4) -> Column:
     return get(v, "$", f"decimal({precision},{scale})")
 
 
+def number_only(v: Column) -> Column:
+    """The value unless it is a boolean, which would read as 0 or 1."""
+    return F.when(F.schema_of_variant(v) != "BOOLEAN", v)
+
+
 def as_long(v: Column) -> Column:
     """An integral number or numeric string as bigint; null otherwise (fractions included)."""
     return _integral(v, "bigint")

@@ -36,14 +36,14 @@ def implied_quantity(amount: Column, unit_cost: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 def extract_companies(companies: DataFrame) -> DataFrame:
-    """E1: companies with trimmed id and name, sorted by id."""
+    """Companies with trimmed id and name, sorted by id."""
     return companies.select(
         sql_trim("company_id").alias("company_id"), sql_trim("company_name").alias("company_name")
     ).orderBy("company_id")
 
 
 def extract_vendors(vendors: DataFrame, updated_since=None) -> DataFrame:
-    """E2: every vendor changed since ``updated_since`` (all when None); text trimmed, rows never merged."""
+    """Every vendor changed since ``updated_since`` (all when None); text trimmed, rows never merged."""
     v = changed_since(vendors, "updated_at", updated_since)
     return v.select(
         "vendor_key",
@@ -55,7 +55,7 @@ def extract_vendors(vendors: DataFrame, updated_since=None) -> DataFrame:
 
 
 def extract_customers(customers: DataFrame, updated_since=None) -> DataFrame:
-    """E3: customers changed since a time; CR and LF removed from ids, turned to spaces in names."""
+    """Customers changed since a time; CR and LF removed from ids, turned to spaces in names."""
     return _customer_rows(customers, updated_since).drop("_sort_name")
 
 
@@ -101,7 +101,7 @@ def current_gl_accounts(gl: DataFrame) -> DataFrame:
 
 
 def extract_gl_accounts(gl: DataFrame, updated_since=None) -> DataFrame:
-    """E4: current version of each account, kept only if active (status 1), changed since a time.
+    """Current version of each account, kept only if active (status 1), changed since a time.
 
     The version is chosen first and filtered after, so a newer inactive
     version hides the account.
@@ -119,7 +119,7 @@ def extract_gl_accounts(gl: DataFrame, updated_since=None) -> DataFrame:
 
 
 def gl_accounts_page(gl: DataFrame, page: Page, updated_since=None) -> DataFrame:
-    """E4 paged by company, number and key, with page, total count and total pages on each row.
+    """Accounts paged by company, number and key, with page, total count and total pages on each row.
 
     The total is a separate aggregate attached as a scalar subquery, not a
     window over the whole extract.
@@ -177,7 +177,7 @@ def gl_account_versions(gl: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def extract_open_invoices(vouchers: DataFrame, vendors: DataFrame, updated_since=None) -> DataFrame:
-    """E5: vouchers with a non-zero balance, their vendor and a status label."""
+    """Vouchers with a non-zero balance, their vendor and a status label."""
     v = changed_since(vouchers, "updated_at", updated_since).where(F.col("balance") != 0)
     ven = vendors.select("vendor_key", F.col("vendor_id").alias("_vid"), F.col("vendor_name").alias("_vname"))
     j = v.join(ven, "vendor_key", "inner")
@@ -261,7 +261,7 @@ def extract_invoice_lines(
     voucher_key=None,
     invoice_number=None,
 ) -> DataFrame:
-    """E6: one row per line of an open invoice and distribution of its PO line."""
+    """One row per line of an open invoice and distribution of its PO line."""
     h = extract_open_invoices(vouchers, vendors, updated_since)
     if voucher_key is not None:
         h = h.where(F.col("voucher_key") == F.lit(voucher_key))
@@ -368,7 +368,7 @@ def extract_invoices_with_lines(
     updated_since=None,
     page: Page | None = None,
 ) -> DataFrame:
-    """E7: open invoice headers with their lines nested, traced to PO, receipt, distribution and GL.
+    """Open invoice headers with their lines nested, traced to PO, receipt, distribution and GL.
 
     When paged, the headers are paged first and then all their lines are
     attached, as the header count decides the page.
@@ -443,7 +443,7 @@ def extract_purchase_orders(
     since=None,
     page: Page | None = None,
 ) -> DataFrame:
-    """E8: POs dated since a time, with vendor and nested lines repeated per distribution."""
+    """POs dated since a time, with vendor and nested lines repeated per distribution."""
     po = changed_since(purchase_orders, "tran_date", since)
     h = po.join(vendors.select("vendor_key", "vendor_id", "vendor_name"), "vendor_key", "inner").select(
         "po_key",
@@ -483,7 +483,7 @@ def extract_receipts(
     purchase_orders: DataFrame,
     since=None,
 ) -> DataFrame:
-    """E9: one row per receipt line and distribution of its PO line, receipts dated since a time."""
+    """One row per receipt line and distribution of its PO line, receipts dated since a time."""
     r = changed_since(receipts, "tran_date", since)
     r = r.join(vendors.select("vendor_key", "vendor_id", "vendor_name"), "vendor_key", "inner")
     rl = r.select(
@@ -529,7 +529,7 @@ def extract_receipts(
 
 
 def extract_statements(customers: DataFrame, ar_invoices: DataFrame, updated_since=None, customer_id=None) -> DataFrame:
-    """E10: open receivable invoices (balance not 0) with their customer, one row each."""
+    """Open receivable invoices (balance not 0) with their customer, one row each."""
     inv = changed_since(ar_invoices, "updated_at", updated_since).where(F.col("balance") != 0)
     c = customers.select("customer_key", "customer_id", "customer_name")
     if customer_id is not None:

@@ -104,7 +104,7 @@ LINE_WIRE_TYPES = {
 
 
 # ---------------------------------------------------------------------------
-# I1: shape
+# Shape
 # ---------------------------------------------------------------------------
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -126,9 +126,8 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def shape_columns(raw: Column) -> tuple[Column, Column]:
-    """(shape, accepted object as VARIANT) of a raw payload text."""
-    v = V.parse(raw)
+def shape_columns(v: Column) -> tuple[Column, Column]:
+    """(shape, accepted object as VARIANT) of a parsed payload."""
     is_obj = V.get(v, "$", "map<string,variant>").isNotNull()
     arr = V.get(v, "$", "array<variant>")
     first = V.get(v, "$[0]", "variant")
@@ -146,11 +145,12 @@ def shape_columns(raw: Column) -> tuple[Column, Column]:
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Distinct payloads with ``shape``, ``accepted`` and the accepted object ``obj``."""
-    p = distinct_payloads(payloads)
-    shape, obj = shape_columns(F.col("raw"))
+    p = V.with_parsed(distinct_payloads(payloads), "raw", "_value")
+    shape, obj = shape_columns(F.col("_value"))
     return (
         p.withColumn("shape", shape)
         .withColumn("obj", obj)
+        .drop("_value")
         .withColumn("accepted", F.col("shape").isin("object", "wrapped"))
     )
 
@@ -170,7 +170,7 @@ def parse_invoices(payloads: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# I2, I3: normalization and line classification
+# Normalization and line classification
 # ---------------------------------------------------------------------------
 
 LINE_WIRE_NAMES = ["lineType", "description"] + [wire for wire, _, _ in LINE_FIELDS]
@@ -231,6 +231,9 @@ def _typed_line(r: Column, memo: Column, invoice_number: Column) -> Column:
     for wire, name, kind in LINE_FIELDS:
         v = r[f"v_{wire}"]
         present = _present(v)
+        if name == "line_amount":
+            v = V.number_only(v)
+            fields.append(V.get(v, "$", V.EXACT).alias("exact_amount"))
         if kind == "text":
             val = clean_text(_text(v))
             fits.append(val.isNull() | (F.length(val) <= LINE_TEXT_LIMITS[name]))
@@ -265,14 +268,12 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
     if accepted_only:
         p = p.where(F.col("accepted"))
     o = F.col("obj")
+    unwrapped = F.regexp_replace("raw", r"^\s*\[\s*|\s*\]\s*$", "")
     raw = p.select(
         "payload_id",
         "accepted",
         "received_at",
-        "source_file",
-        "raw",
-        "shape",
-        F.to_json(o).alias("raw_payload"),
+        F.when(F.col("shape") == "wrapped", unwrapped).otherwise(F.col("raw")).alias("raw_payload"),
         *[V.field(o, n).alias(f"v_{n}") for n in HEADER_WIRE_TYPES if n != "lines"],
         V.get(o, "$.lines", "array<variant>").alias("lines_v"),
     )
@@ -293,9 +294,6 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
         "payload_id",
         "accepted",
         "received_at",
-        "source_file",
-        "raw",
-        "shape",
         "raw_payload",
         invoice_type_of(*f("invoiceType")).alias("invoice_type"),
         number.alias("invoice_number"),
@@ -311,7 +309,8 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
         V.iso_date(V.as_text(*f("dueDate"))).alias("due_date"),
         export_text.alias("_export_text"),
         V.iso_date(export_text).alias("_export_date"),
-        V.as_decimal(F.col("v_totalAmount")).alias("total_amount"),
+        V.as_decimal(V.number_only(F.col("v_totalAmount"))).alias("total_amount"),
+        V.get(V.number_only(F.col("v_totalAmount")), "$", V.EXACT).alias("_exact_total"),
         V.is_present(F.col("k_totalAmount")).alias("_has_total"),
         V.is_falsy(*f("invoiceNumber")).alias("_number_empty"),
         V.is_falsy(*f("vendorId")).alias("_vendor_id_empty"),
@@ -323,14 +322,14 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
 
 
 def normalize_invoices(payloads: DataFrame) -> DataFrame:
-    """I2: cleaned header text and normalized invoice type of accepted payloads."""
+    """Cleaned header text and normalized invoice type of accepted payloads."""
     return invoice_view(payloads).select(
         "payload_id", "invoice_type", "invoice_number", "vendor_id", "company_id", "memo", "currency"
     )
 
 
 def classify_lines(payloads: DataFrame) -> DataFrame:
-    """I3: one row per line with its mapped or inferred type and resolved description."""
+    """One row per line with its mapped or inferred type and resolved description."""
     return invoice_view(payloads).select(
         "payload_id", F.posexplode("line_info").alias("line_index", "l")
     ).select(
@@ -342,15 +341,18 @@ def classify_lines(payloads: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# I4, I5: validation and totals
+# Validation and totals
 # ---------------------------------------------------------------------------
 
 def _line_sum(line_info: Column) -> Column:
-    """Exact sum of line amounts; null and non-numeric amounts count as 0."""
-    zero = F.lit(0).cast("decimal(38,4)")
-    return F.aggregate(
-        line_info, zero, lambda acc, ln: (acc + F.coalesce(ln["line_amount"], zero)).cast("decimal(38,4)")
-    )
+    """Exact sum of line amounts; null and non-numeric amounts count as 0. Null if it has over 27 digits before the point."""
+    zero = F.lit(0).cast(V.EXACT)
+    return F.aggregate(line_info, zero, lambda acc, ln: (acc + F.coalesce(ln["exact_amount"], zero)).try_cast(V.EXACT))
+
+
+def _is_off(total: Column, line_sum: Column, tolerance: float = 0.01) -> Column:
+    """Whether the total and the sum of lines, both exact, differ by more than ``tolerance``."""
+    return F.coalesce(F.abs(total - line_sum) > F.lit(str(tolerance)).cast("decimal(19,10)"), F.lit(True))
 
 
 def _with_errors(view: DataFrame) -> DataFrame:
@@ -389,14 +391,14 @@ def _with_errors(view: DataFrame) -> DataFrame:
         )
 
     per_line = F.flatten(F.coalesce(F.transform("line_info", line_errors), F.array().cast("array<array<string>>")))
-    total = F.coalesce(F.col("total_amount"), F.lit(0).cast("decimal(19,4)"))
-    mismatch = F.col("_lines_is_array") & (F.abs(total - _line_sum(F.col("line_info"))) > F.lit(0.01).cast("decimal(3,2)"))
+    total = F.coalesce(F.col("_exact_total"), F.lit(0).cast(V.EXACT))
+    mismatch = F.col("_lines_is_array") & _is_off(total, _line_sum(F.col("line_info")))
     errors = F.array_compact(F.concat(header, per_line, F.array(code(mismatch, "total_mismatch"))))
     return view.withColumn("errors", errors)
 
 
 def validate_invoices(payloads: DataFrame) -> DataFrame:
-    """I4: ordered rule codes each payload breaks; ['not_object'] for unaccepted shapes."""
+    """Ordered rule codes each payload breaks; ['not_object'] for unaccepted shapes."""
     checked = _with_errors(invoice_view(payloads, accepted_only=False))
     out = checked.select(
         "payload_id",
@@ -406,22 +408,21 @@ def validate_invoices(payloads: DataFrame) -> DataFrame:
 
 
 def reconcile_totals(payloads: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """I5: header total against the exact sum of line amounts."""
-    tol = F.lit(str(tolerance)).cast("decimal(19,4)")
-    v = invoice_view(payloads).where(F.col("_lines_is_array"))
-    line_sum = _line_sum(F.col("line_info")).cast("decimal(19,4)")
-    diff = (F.col("total_amount") - line_sum).cast("decimal(19,4)")
+    """Header total against the exact sum of line amounts; a sum too large for its column is null and a mismatch."""
+    v = invoice_view(payloads).where(F.col("_lines_is_array")).withColumn("_exact_sum", _line_sum(F.col("line_info")))
+    line_sum = F.col("_exact_sum").try_cast("decimal(19,4)")
+    diff = (F.col("total_amount") - line_sum).try_cast("decimal(19,4)")
     return v.select(
         "payload_id",
         F.col("total_amount").alias("total"),
         line_sum.alias("line_sum"),
         diff.alias("difference"),
-        F.when(F.col("total_amount").isNotNull(), F.abs(diff) > tol).alias("mismatch"),
+        F.when(F.col("total_amount").isNotNull(), _is_off(F.col("_exact_total"), F.col("_exact_sum"), tolerance)).alias("mismatch"),
     )
 
 
 # ---------------------------------------------------------------------------
-# I6: duplicates
+# Duplicates
 # ---------------------------------------------------------------------------
 
 def dup_key(company: Column, vendor_id: Column, number: Column) -> Column:
@@ -456,7 +457,7 @@ def store_keys(staged: DataFrame) -> DataFrame:
 
 
 def detect_duplicates(payloads: DataFrame, staged: DataFrame) -> DataFrame:
-    """I6: duplicate key of each accepted payload, the newest staged row with it, and the first earlier payload."""
+    """Duplicate key of each accepted payload, the newest staged row with it, and the first earlier payload."""
     v = invoice_view(payloads).select(
         "payload_id", dup_key(F.col("company_id"), F.col("vendor_id"), F.col("invoice_number")).alias("dup_key")
     )
@@ -480,7 +481,7 @@ def detect_duplicates(payloads: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# I7-I9: storage, verdicts
+# Storage, verdicts
 # ---------------------------------------------------------------------------
 
 def _header_fits() -> Column:
@@ -499,7 +500,7 @@ def _header_fits() -> Column:
 
 
 def intake_verdicts(payloads: DataFrame, staged: DataFrame, last_staging_id: Column | None = None) -> DataFrame:
-    """I9 with I6 and I7 numbering: one verdict per distinct payload, plus the typed rows to stage.
+    """One verdict per distinct payload, plus the typed rows to stage.
 
     Returns every distinct payload with ``verdict``, ``duplicate_of``,
     ``errors``, ``line_count``, ``staging_id`` and, for received ones, the
@@ -583,7 +584,7 @@ VERDICT_COLUMNS = ["payload_id", "verdict", "duplicate_of", "errors", "line_coun
 
 
 def staged_headers(verdicts: DataFrame, run_ts: Column) -> DataFrame:
-    """I7: typed staging header rows of received payloads (status READY, created at ``run_ts``)."""
+    """Typed staging header rows of received payloads (status READY, created at ``run_ts``)."""
     r = verdicts.where(F.col("verdict") == "received")
     return r.select(
         "payload_id",
@@ -609,7 +610,7 @@ def staged_headers(verdicts: DataFrame, run_ts: Column) -> DataFrame:
 
 
 def staged_line_rows(verdicts: DataFrame) -> DataFrame:
-    """I8: typed staging line rows of received payloads, linked by payload and staging id."""
+    """Typed staging line rows of received payloads, linked by payload and staging id."""
     r = verdicts.where(F.col("verdict") == "received")
     return r.select("payload_id", "staging_id", F.posexplode("line_info").alias("line_index", "l")).select(
         "payload_id",

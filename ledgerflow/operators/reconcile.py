@@ -47,7 +47,7 @@ def _best_per_key(rows: DataFrame, keys: list[str], prio: int) -> DataFrame:
 
 
 def verify_vouchers(staged: DataFrame, voucher_trail: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """R1: best matching voucher of each PUSHED, IMPORTED or IMPORT_FAILED invoice, and where it was.
+    """Best matching voucher of each PUSHED, IMPORTED or IMPORT_FAILED invoice, and where it was.
 
     The voucher log matches on company, transaction number and voucher
     number; pending and posted vouchers on the first two only (vendor is not
@@ -128,7 +128,7 @@ def matching_log_rows(invoices: DataFrame, import_log: DataFrame) -> DataFrame:
 
 
 def failure_messages(unmatched: DataFrame, import_log: DataFrame) -> DataFrame:
-    """R2: log row count and joined non-empty comments (entry order, ' | ') per unmatched invoice."""
+    """Log row count and joined non-empty comments (entry order, ' | ') per unmatched invoice."""
     rows = matching_log_rows(unmatched, import_log)
     agg = rows.groupBy("staging_id").agg(
         F.count(F.lit(1)).alias("log_rows"),
@@ -168,7 +168,7 @@ def reconcile_import_run(
     vouchers: DataFrame,
     import_log: DataFrame,
 ) -> DataFrame:
-    """R3: outcome of each PUSHED invoice with a session: IMPORTED, IMPORT_FAILED, DEFERRED or NO_ATTEMPT.
+    """Outcome of each PUSHED invoice with a session: IMPORTED, IMPORT_FAILED, DEFERRED or NO_ATTEMPT.
 
     When every attempt returned -20 the batch is deferred and stays PUSHED.
     Otherwise the first attempt with another code gives result code and
@@ -211,7 +211,7 @@ OUTCOME_COLUMNS = ["staging_id", "session_key", "outcome", "result_code", "attem
 
 
 def import_summary(outcomes: DataFrame) -> DataFrame:
-    """R6: pushed, imported, failed, deferred and no-attempt counts per session, plus a run row."""
+    """Pushed, imported, failed, deferred and no-attempt counts per session, plus a run row."""
     counts = [
         F.count(F.lit(1)).alias("pushed"),
         F.count_if(F.col("outcome") == "IMPORTED").alias("imported"),
@@ -233,7 +233,7 @@ def _entry_text(c: str) -> Column:
 
 
 def failure_notices(outcomes: DataFrame, import_log: DataFrame) -> DataFrame:
-    """R7: subject and body of a notice for each IMPORT_FAILED invoice, with its log entries."""
+    """Subject and body of a notice for each IMPORT_FAILED invoice, with its log entries."""
     failed = outcomes.where(F.col("outcome") == "IMPORT_FAILED")
     rows = matching_log_rows(failed, import_log)
     entry = F.concat_ws(
@@ -296,7 +296,7 @@ def snapshot_events(staged: DataFrame) -> DataFrame:
 
 
 def invoice_status(staged: DataFrame, events: DataFrame | None = None) -> DataFrame:
-    """R4: current status, session, voucher, message and time of each staged invoice.
+    """Current status, session, voucher, message and time of each staged invoice.
 
     Each column takes its own latest non-null value over the invoice's
     events, so a failure without a session keeps the earlier session and a
@@ -320,8 +320,27 @@ def invoice_status(staged: DataFrame, events: DataFrame | None = None) -> DataFr
     )
 
 
+def with_current_status(staged: DataFrame, events: DataFrame | None) -> DataFrame:
+    """Staged invoices with the state that their events give them: per column the latest non-null value, else the stored one."""
+    if events is None:
+        return staged
+    state = ["status", "session_key", "voucher_key", "message", "processed_at"]
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("event_seq"))).alias(f"_{c}") for c in state]
+    joined = staged.join(events.groupBy("staging_id").agg(*latest), "staging_id", "left")
+    return joined.select(*[F.coalesce(f"_{c}", c).alias(c) if c in state else c for c in staged.columns])
+
+
+def number_events(new: DataFrame, events: DataFrame | None) -> DataFrame:
+    """Gives new events, one per invoice, the ``event_seq`` that follows their invoice's last."""
+    if events is None:
+        return new.withColumn("event_seq", F.lit(1).cast("bigint"))
+    last = events.groupBy("staging_id").agg(F.max("event_seq").alias("_last"))
+    numbered = new.join(last, "staging_id", "left").withColumn("event_seq", F.coalesce("_last", F.lit(0)) + 1)
+    return numbered.drop("_last")
+
+
 def requeue_invoices(requested: DataFrame, current: DataFrame, run_ts: Column) -> tuple[DataFrame, DataFrame]:
-    """R5: return invoices to READY whatever their status; report invalid and unknown ids.
+    """Return invoices to READY whatever their status; report invalid and unknown ids.
 
     ``requested`` has ``requested_id`` (possibly repeated, non-positive or
     unknown); ``current`` is ``invoice_status`` output. Returns the report

@@ -41,11 +41,13 @@ def eligible(staged: DataFrame) -> DataFrame:
     )
 
 
-def next_invoices(staged: DataFrame, batch_size: int = 100) -> DataFrame:
-    """The first ``batch_size`` eligible invoices by company, creation time and id (nulls first).
+def next_invoices(staged: DataFrame, batch_size: int | None = 100) -> DataFrame:
+    """The first ``batch_size`` eligible invoices by company, creation time and id (nulls first); None takes all.
 
     Planned as a top-k: every task keeps at most ``batch_size`` rows.
     """
+    if batch_size is None:
+        return eligible(staged)
     order = [
         F.col("company_id").asc_nulls_first(),
         F.col("created_at").asc_nulls_first(),
@@ -54,7 +56,7 @@ def next_invoices(staged: DataFrame, batch_size: int = 100) -> DataFrame:
     return eligible(staged).orderBy(*order).limit(batch_size)
 
 
-def take_next(staged: DataFrame, batch_size: int = 100) -> DataFrame:
+def take_next(staged: DataFrame, batch_size: int | None = 100) -> DataFrame:
     """``next_invoices`` with ``blank_company``, ``group_company``, ``group_date`` and ``resumed_session``."""
     taken = next_invoices(staged, batch_size)
     blank = clean_text("company_id").isNull()
@@ -67,8 +69,8 @@ def take_next(staged: DataFrame, batch_size: int = 100) -> DataFrame:
     )
 
 
-def plan_batches(staged: DataFrame, batch_size: int = 100) -> DataFrame:
-    """V1: next invoices grouped by company, export date and resumed session; blank companies apart."""
+def plan_batches(staged: DataFrame, batch_size: int | None = 100) -> DataFrame:
+    """Next invoices grouped by company, export date and resumed session; blank companies apart."""
     t = take_next(staged, batch_size)
     # Blank-company invoices form one row with null group fields.
     t = t.withColumn("group_date", F.when(~F.col("blank_company"), F.col("group_date")))
@@ -85,7 +87,7 @@ def assign_sessions(
     company_setup: DataFrame,
     run_ts: Column,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """V2: a new session for each new batch, resumed keys kept, missing company setup rows added.
+    """A new session for each new batch, resumed keys kept, missing company setup rows added.
 
     Returns ``(batches with session_key and new_session, new session rows,
     new company setup rows)``. New keys follow ``last_session_key`` in
@@ -128,7 +130,7 @@ def assign_sessions(
 
 
 def voucher_headers(staged: DataFrame, tran_type: str = "IN") -> DataFrame:
-    """V4: staged invoice headers in the ERP voucher import header layout."""
+    """Staged invoice headers in the ERP voucher import header layout."""
     amt = _money(F.col("total_amount"))
     fits = amt.isNotNull() | F.col("total_amount").isNull()
     return staged.select(
@@ -152,7 +154,7 @@ def voucher_headers(staged: DataFrame, tran_type: str = "IN") -> DataFrame:
 
 
 def voucher_details(staged: DataFrame, gl: DataFrame, match_status: int = 2) -> DataFrame:
-    """V5: staged lines in the ERP voucher import detail layout, with GL lookup and credit-line rules."""
+    """Staged lines in the ERP voucher import detail layout, with GL lookup and credit-line rules."""
     lines = staged.select(
         "staging_id",
         tran_no(F.col("invoice_number")).alias("tran_no"),
@@ -233,7 +235,7 @@ def mapping_fits(headers: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def import_preflight(staged: DataFrame, gl: DataFrame) -> DataFrame:
-    """V6: codes for single-invoice imports of PUSHED invoices: -4 ambiguous, -1 headerless, -3 lineless, 0 ok.
+    """Codes for single-invoice imports of PUSHED invoices: -4 ambiguous, -1 headerless, -3 lineless, 0 ok.
 
     Each check is a count per transaction number (one aggregate each), so an
     ambiguous number shared by many invoices never pairs them up.
@@ -261,7 +263,7 @@ def import_preflight(staged: DataFrame, gl: DataFrame) -> DataFrame:
 
 
 def resolve_push_requests(requests: DataFrame, staged: DataFrame) -> DataFrame:
-    """V3: find each requested invoice (by id, else newest with that number) and say whether it can go.
+    """Find each requested invoice (by id, else newest with that number) and say whether it can go.
 
     ``requests`` has ``request_no``, ``staging_id`` and ``invoice_number``
     (either may be null). Verdicts in order: no_identifier, not_found,

@@ -3,7 +3,8 @@
 A run writes the import headers and details of the invoices it maps, the new
 import sessions and company setup rows, and a status event per invoice
 (PUSHED with its session, or STAGING_FAILED with a reason) together, so an
-invoice's rows and its status never appear apart.
+invoice's rows and its status never appear apart. Work is chosen by current
+status: the stored one and every event that earlier runs committed.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import vouchers as Vo
-from ledgerflow.sources.store import read_runs, write_run
+from ledgerflow.sources.store import read_runs, staged_store, status_events, write_run
 
 BLANK_COMPANY = "Company id is blank"
 MAPPING_FAILED = "A value does not fit the import layout"
@@ -31,7 +33,7 @@ def plan_import(
     staged: DataFrame,
     gl: DataFrame,
     company_setup: DataFrame,
-    batch_size: int,
+    batch_size: int | None,
     run_ts: str,
     last_key: Column,
     tran_type: str = "IN",
@@ -77,7 +79,6 @@ def plan_import(
     import_details = details.join(mapped, "staging_id", "inner").drop("fits")
     events = outcome.where(F.col("action") != "resumed").select(
         "staging_id",
-        F.lit(1).cast("bigint").alias("event_seq"),
         F.col("new_status").alias("status"),
         "session_key",
         F.lit(None).cast("bigint").alias("voucher_key"),
@@ -105,18 +106,28 @@ def run_prepare_import(
     root: str,
     run_id: str,
     run_ts: str,
-    batch_size: int = 100,
+    batch_size: int | None = 100,
+    attempts: DataFrame | None = None,
 ) -> DataFrame:
     """Plans, maps and writes one import run; returns one row per taken invoice.
 
-    The invoices the run takes (at most ``batch_size``) are materialized
-    once, so the outputs do not each scan the whole staging store again.
+    ``staged`` is the store before any run under ``root``. New sessions follow
+    the highest key that invoices, earlier runs and ``attempts`` know. The
+    invoices the run takes (all eligible ones if ``batch_size`` is None) are
+    materialized once, so the outputs do not each scan the whole store again.
     """
-    last_key = staged.agg(F.coalesce(F.max("session_key"), F.lit(0))).first()[0]
+    events = status_events(spark, root)
+    staged = R.with_current_status(staged_store(spark, staged, root), events)
+    known = [read_runs(spark, root, "import_sessions"), attempts]
+    last_key = spark.range(1).select(last_session_key(staged, [df for df in known if df is not None])).first()[0]
+    earlier_setup = read_runs(spark, root, "company_setup")
+    if earlier_setup is not None:
+        company_setup = company_setup.select("company_id").union(earlier_setup.select("company_id"))
     taken = Vo.next_invoices(staged, batch_size).checkpoint()
     out = plan_import(taken, gl, company_setup, batch_size, run_ts, F.lit(last_key).cast("bigint"))
     outcome = out["outcome"].checkpoint()
     out["outcome"] = outcome
+    out["status_events"] = R.number_events(out["status_events"], events)
     if write_run(spark, root, run_id, out, run_ts):
         return outcome
     return read_runs(spark, root, "outcome").where(F.col("run_id") == run_id).drop("run_id")
@@ -135,14 +146,16 @@ def run_push_requests(
 ) -> DataFrame:
     """Pushes the requested invoices that can go under one new session; returns one row per request."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
+    earlier = status_events(spark, root)
+    staged = R.with_current_status(staged_store(spark, staged, root), earlier)
+    sessions = read_runs(spark, root, "import_sessions")
     verdicts = Vo.resolve_push_requests(requests, staged).checkpoint()
-    session = last_session_key(staged) + F.lit(1)
+    session = last_session_key(staged, [] if sessions is None else [sessions]) + F.lit(1)
     go = staged.join(verdicts.where(F.col("verdict") == "pushed").select("staging_id").distinct(), "staging_id", "left_semi")
     headers = Vo.voucher_headers(go, tran_type).drop("fits").withColumn("session_key", session)
     details = Vo.voucher_details(go, gl, match_status).drop("fits").withColumn("session_key", session)
     events = go.select(
         "staging_id",
-        F.lit(1).cast("bigint").alias("event_seq"),
         F.lit("PUSHED").alias("status"),
         session.cast("bigint").alias("session_key"),
         F.lit(None).cast("bigint").alias("voucher_key"),
@@ -153,7 +166,7 @@ def run_push_requests(
         spark,
         root,
         run_id,
-        {"push_requests": verdicts, "import_headers": headers, "import_details": details, "status_events": events},
+        {"push_requests": verdicts, "import_headers": headers, "import_details": details, "status_events": R.number_events(events, earlier)},
         run_ts,
     )
     if written:

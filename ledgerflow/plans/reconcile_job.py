@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import reconcile as R
-from ledgerflow.sources.store import read_runs, write_run
+from ledgerflow.sources.store import read_runs, staged_store, status_events, write_run
 
 IMPORTED_MESSAGE = "Voucher created"
 
@@ -27,13 +27,18 @@ def run_reconcile(
     run_id: str,
     run_ts: str,
 ) -> DataFrame:
-    """Decides each pushed invoice's outcome and writes events, summary and notices; returns outcomes."""
+    """Decides each pushed invoice's outcome and writes events, summary and notices; returns outcomes.
+
+    ``staged`` is the store before any run under ``root``; what these staged
+    and pushed counts as well.
+    """
     ts = F.lit(run_ts).cast("timestamp_ntz")
+    earlier = status_events(spark, root)
+    staged = R.with_current_status(staged_store(spark, staged, root), earlier)
     outcomes = R.reconcile_import_run(staged, attempts, voucher_trail, vouchers, import_log).checkpoint()
     final = outcomes.where(F.col("outcome").isin("IMPORTED", "IMPORT_FAILED"))
     events = final.select(
         "staging_id",
-        F.lit(1).cast("bigint").alias("event_seq"),
         F.col("outcome").alias("status"),
         "session_key",
         "voucher_key",
@@ -46,7 +51,7 @@ def run_reconcile(
         run_id,
         {
             "outcomes": outcomes.select(*R.OUTCOME_COLUMNS),
-            "status_events": events,
+            "status_events": R.number_events(events, earlier),
             "import_summary": R.import_summary(outcomes),
             "failure_notices": R.failure_notices(outcomes, import_log),
         },
@@ -71,8 +76,7 @@ def run_requeue(
     committed under ``root``, so requeuing the same list twice reports
     ``READY`` as the previous status the second time.
     """
-    events = read_runs(spark, root, "status_events")
-    current = R.invoice_status(staged, None if events is None else events.drop("run_id"))
+    current = R.invoice_status(staged_store(spark, staged, root), status_events(spark, root))
     report, new_events = R.requeue_invoices(requested, current, F.lit(run_ts))
     report = report.checkpoint()
     if write_run(spark, root, run_id, {"requeue_report": report, "status_events": new_events}, run_ts):

@@ -22,7 +22,7 @@ from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports as Rp
 from ledgerflow.operators import suggest as Sg
 from ledgerflow.operators import vouchers as Vo
-from ledgerflow.plans import export_job, import_job, intake_job, reconcile_job
+from ledgerflow.plans import export_job, import_job, intake_job, lifecycle_job, reconcile_job
 from ledgerflow.schemas import TABLES
 from ledgerflow.session import new_work_folder, shared_folder
 from ledgerflow.sources.tables import Tables
@@ -259,6 +259,15 @@ def prepare_voucher_import(spark, folder):
     return import_job.run_prepare_import(spark, t.staged_invoices, t.gl_accounts, setup, root, "prepare", RUN_TS, BATCH_SIZE)
 
 
+def invoice_lifecycle(spark, folder):
+    """Two days of intake, import and reconciliation in one store; the second finds nothing new to do."""
+    t = _t(spark, folder)
+    root = new_work_folder(spark, "lifecycle")
+    for day in ("first", "second"):
+        lifecycle_job.run_cycle(spark, t, t.invoice_payloads, root, day, RUN_TS)
+    return lifecycle_job.standing(spark, t.staged_invoices, root)
+
+
 def gl_account_suggestion(spark, folder):
     return Sg.gl_account_suggestion(_t(spark, folder).staged_invoices)
 

@@ -93,6 +93,12 @@ def read_runs(spark: SparkSession, root: str, name: str, schema: StructType | No
     return rows.join(runs, ["run_id", "attempt"], "left_semi").drop("attempt")
 
 
+def status_events(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed status event, or None if there are none."""
+    events = read_runs(spark, root, "status_events")
+    return None if events is None else events.drop("run_id")
+
+
 def staged_store(spark: SparkSession, base: DataFrame, root: str | None) -> DataFrame:
     """The staging store: the base table plus every committed intake run."""
     if root is None:
