@@ -29,13 +29,14 @@ def similar_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame
     members = members.distinct().checkpoint()
     sizes = members.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).withColumn("size", F.col("n")).where("n > 1")
     shared = join_heavy_keys(members, sizes, "key", "n", members.count()).checkpoint()
-    links = similar(shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
-    turn = 0
+    found = similar(shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+    classes, turn = link_components(found, "a", "b").checkpoint(), 0
     while True:
-        classes = link_components(links, "a", "b").checkpoint()
         now = shared.join(classes, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
         unsettled = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low != high")
-        held = join_heavy_keys(now, unsettled, "key", "n", shared.count()).withColumn("order", F.xxhash64("node", F.lit(turn)))
+        # Classes only grow, so a bucket with a single class is done with for good.
+        held = join_heavy_keys(now, unsettled, "key", "n", shared.count()).select("key", "node", "size", "component").checkpoint()
+        shared, held = held.drop("component"), held.withColumn("order", F.xxhash64("node", F.lit(turn)))
         held = held.withColumn("part", F.pmod("order", F.ceil(F.col("size") / TASK_MEMBERS)))
         by = Window.partitionBy("key", "part").orderBy("order", "node")
         others = F.array(*[F.lead(F.struct("node", "component"), k).over(by) for k in range(1, REACH + 1)])
@@ -44,4 +45,5 @@ def similar_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame
         found = similar(pairs).checkpoint()
         if found.isEmpty():
             return classes
-        links, turn = links.unionByName(found), turn + 1
+        known = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))  # one link for each node is enough
+        classes, turn = link_components(known.unionByName(found), "a", "b").checkpoint(), turn + 1
