@@ -397,14 +397,15 @@ def _with_errors(view: DataFrame) -> DataFrame:
     return view.withColumn("errors", errors)
 
 
+def checked_invoices(payloads: DataFrame) -> DataFrame:
+    """``(payload_id, company_id, errors)``: ordered rule codes each payload breaks; ['not_object'] for unaccepted shapes."""
+    errors = F.when(F.col("accepted"), F.col("errors")).otherwise(F.array(F.lit("not_object")))
+    return _with_errors(invoice_view(payloads, accepted_only=False)).select("payload_id", "company_id", errors.alias("errors"))
+
+
 def validate_invoices(payloads: DataFrame) -> DataFrame:
-    """Ordered rule codes each payload breaks; ['not_object'] for unaccepted shapes."""
-    checked = _with_errors(invoice_view(payloads, accepted_only=False))
-    out = checked.select(
-        "payload_id",
-        F.when(F.col("accepted"), F.col("errors")).otherwise(F.array(F.lit("not_object"))).alias("errors"),
-    )
-    return out.withColumn("valid", F.size("errors") == 0)
+    """The rules that each payload breaks, and whether it is valid."""
+    return checked_invoices(payloads).select("payload_id", "errors", (F.size("errors") == 0).alias("valid"))
 
 
 def reconcile_totals(payloads: DataFrame, tolerance: float = 0.01) -> DataFrame:
