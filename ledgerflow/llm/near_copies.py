@@ -148,7 +148,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
         left, right = runs.select(F.col("node").alias("a"), F.col("runs").alias("left")), runs.select(F.col("node").alias("b"), F.col("runs").alias("right"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_aligned, "a long, b long")
 
-    classes = similar_classes(members, similar)
+    def parts(nodes: DataFrame) -> DataFrame:
+        return runs.join(nodes, "node").select("node", F.array_distinct("runs").alias("parts"))
+
+    classes = similar_classes(members, similar, parts, SIMILARITY)
     placed = texts.select("same", "n", "node").join(classes, "node", "left").select("same", "n", F.coalesce("component", "node").alias("class_id"))
     sizes = placed.groupBy("class_id").agg(F.sum("n").alias("class_size"), F.count(F.lit(1)).alias("texts"))
     placed = join_heavy_keys(placed, sizes, "class_id", "texts", texts.count()).checkpoint()

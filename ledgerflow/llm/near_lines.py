@@ -65,7 +65,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         both = pairs.join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
         return both.where(F.col("shared") >= SIMILARITY * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
-    classes = similar_classes(members, similar)
+    def parts(nodes: DataFrame) -> DataFrame:
+        return texts.join(nodes, "node").select("node", F.array_distinct(_shingles(F.col("line"))).alias("parts"))
+
+    classes = similar_classes(members, similar, parts, SIMILARITY)
     places = lines.select("doc_id", "n", "node").checkpoint()
     firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count(F.lit(1)).alias("often"))
     firsts = firsts.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
