@@ -1,6 +1,6 @@
 """Finds lines that nearly repeat another line of the corpus, with DataFrame functions only.
 
-A line's shingles are the characters from the start of each of its words on.
+A line's shingles are all its runs of twelve characters, so every character counts.
 MinHash signatures over them are cut into bands; lines that agree on a band are
 compared by the exact Jaccard similarity of their shingles, and of every class
 of linked lines only the first stays.
@@ -25,7 +25,7 @@ _LINES = "\n"
 
 
 def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?<!\S)(?=\S)(?=(.{{1,{SHINGLE}}}))"), F.lit(1))
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -57,13 +57,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = join_heavy_keys(keys, often, "key", "n", BANDS * bands.count()).select("key", "node").checkpoint()
     wanted = members.select("node").distinct().checkpoint()
-    texts = with_probable_partner(lines.select("node", "line"), wanted, "node").dropDuplicates(["node"]).join(wanted, "node").checkpoint()
+    texts = with_probable_partner(lines.select("node", "line"), wanted, "node").dropDuplicates(["node"]).join(wanted, "node")
+    texts = texts.withColumn("size", F.size(F.array_distinct(_shingles(F.col("line"))))).checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
-        a, b = (texts.select(F.col("node").alias(x), F.array_distinct(_shingles(F.col("line"))).alias(f"set_{x}")) for x in "ab")
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        both = pairs.join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-        return both.where(F.col("shared") >= SIMILARITY * (F.col("sizes") - F.col("shared"))).select("a", "b")
+        a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"line_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
+        both = pairs.join(a, "a").join(b, "b").where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-6)
+        shared = F.size(F.array_intersect(_shingles(F.col("line_a")), _shingles(F.col("line_b"))))
+        return both.where(shared * (1 + SIMILARITY) >= SIMILARITY * (F.col("size_a") + F.col("size_b")) - 1e-6).select("a", "b")
 
     def parts(nodes: DataFrame) -> DataFrame:
         return texts.join(nodes, "node").select("node", F.array_distinct(_shingles(F.col("line"))).alias("parts"))

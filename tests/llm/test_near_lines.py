@@ -1,7 +1,6 @@
 """Repeated lines against comparing all pairs of lines, on small made-up texts."""
 
 import random
-import re
 
 from ledgerflow.llm.near_lines import drop_repeated_lines, line_counts
 
@@ -9,7 +8,7 @@ SCHEMA = "doc_id long, text string, lines string"
 
 
 def shingles(line):
-    return {line[m.start() : m.start() + 12] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
+    return {line[k : k + 12] for k in range(len(line) - 11)}
 
 
 def by_all_pairs(rows):
@@ -53,5 +52,13 @@ def test_repeats_equal_those_of_all_pairs(spark):
         assert cleaned[i].text == kept and cleaned[i].lines is None
 
 
+def test_every_character_counts(spark):
+    """Made-up lines: addresses that differ at their ends."""
+    start = "download the full report here: https://example.com/files/"
+    texts = [f"{start}2021/budget", f"{start}1998/weather-map-of-the-north"]
+    got = {r.doc_id: r.n_repeated for r in line_counts(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert [i for i, n in sorted(got.items()) if n] == []
+
+
 def test_empty_table(spark):
     assert line_counts(spark.createDataFrame([], SCHEMA)).count() == 0
