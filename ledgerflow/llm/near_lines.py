@@ -1,6 +1,6 @@
 """Finds lines that nearly repeat another line of the corpus, with DataFrame functions only.
 
-A line's shingles are all its runs of twelve characters, so every character counts.
+A line's shingles are all its runs of five characters, so every character counts.
 MinHash signatures over them are cut into bands; lines that agree on a band are
 compared by the exact Jaccard similarity of their shingles, and of every class
 of linked lines only the first stays.
@@ -17,7 +17,7 @@ from ledgerflow.llm.linking import similar_classes
 from ledgerflow.session import shared_folder
 
 #: Characters of a shingle, similarity that makes lines repeats, and words that a line needs to be compared at all.
-SHINGLE, SIMILARITY, LEAST_WORDS = 12, 0.8, 5
+SHINGLE, SIMILARITY, LEAST_WORDS = 5, 0.8, 5
 #: Lines with the similarity asked for agree on some band with a probability of 1 - (1 - 0.8**3)**7 = 0.993.
 BANDS, BAND_ROWS = 7, 3
 

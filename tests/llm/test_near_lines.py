@@ -8,7 +8,7 @@ SCHEMA = "doc_id long, text string, lines string"
 
 
 def shingles(line):
-    return {line[k : k + 12] for k in range(len(line) - 11)}
+    return {line[k : k + 5] for k in range(len(line) - 4)}
 
 
 def by_all_pairs(rows):
@@ -53,11 +53,12 @@ def test_repeats_equal_those_of_all_pairs(spark):
 
 
 def test_every_character_counts(spark):
-    """Made-up lines: addresses that differ at their ends."""
+    """Made-up lines: addresses that differ at their ends and a changed letter."""
     start = "download the full report here: https://example.com/files/"
-    texts = [f"{start}2021/budget", f"{start}1998/weather-map-of-the-north"]
+    prose = "the committee will publish its findings before the end of this year"
+    texts = [f"{start}2021/budget", f"{start}1998/weather-map-of-the-north", prose, prose.replace("publish", "publich")]
     got = {r.doc_id: r.n_repeated for r in line_counts(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()}
-    assert [i for i, n in sorted(got.items()) if n] == []
+    assert [i for i, n in sorted(got.items()) if n] == [3]
 
 
 def test_empty_table(spark):
