@@ -16,8 +16,8 @@ from ledgerflow.functions.skew import join_heavy_keys
 from ledgerflow.llm.linking import similar_classes
 from ledgerflow.session import shared_folder
 
-#: Characters of a shingle, similarity that makes lines repeats, and words that a line needs to be compared at all.
-SHINGLE, SIMILARITY, LEAST_WORDS = 5, 0.8, 5
+#: Characters of a shingle, similarity that makes lines repeats, and characters besides white space that a line needs to be compared at all.
+SHINGLE, SIMILARITY, LEAST_CHARACTERS = 5, 0.8, 10
 #: Lines with the similarity asked for agree on some band with a probability of 1 - (1 - 0.8**3)**7 = 0.993.
 BANDS, BAND_ROWS = 7, 3
 
@@ -31,7 +31,7 @@ def _shingles(line: Column) -> Column:
 def _lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, n, node, line)`` of all lines long enough; equal lines (but for case and outer spaces) are one node."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", _LINES)).alias("n", "line"))
-    lines = lines.where(F.col("line").rlike(rf"(?:\S+\s+){{{LEAST_WORDS - 1}}}\S"))
+    lines = lines.where(F.col("line").rlike(rf"(?:\S\s*){{{LEAST_CHARACTERS}}}"))
     return lines.select("doc_id", "n", F.lower(F.trim("line")).alias("line")).select("doc_id", "n", F.xxhash64("line").alias("node"), "line")
 
 
@@ -48,7 +48,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     A line repeats another if their shingles' Jaccard similarity is at least
     0.8, directly or over other lines; the first by ``doc_id`` and place stays.
-    Lines of fewer than five words never count. ``doc_id`` must be unique.
+    Lines of fewer than ten characters besides white space never count. ``doc_id`` must be unique.
     """
     shared_folder(documents.sparkSession)
     lines = _lines(documents)

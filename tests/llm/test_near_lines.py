@@ -12,7 +12,7 @@ def shingles(line):
 
 
 def by_all_pairs(rows):
-    lines = [(i, n, x.strip(" ").lower()) for i, t, _ in sorted(rows, key=lambda r: r[0]) for n, x in enumerate((t or "").split("\n")) if len(x.split()) >= 5]
+    lines = [(i, n, x.strip(" ").lower()) for i, t, _ in sorted(rows, key=lambda r: r[0]) for n, x in enumerate((t or "").split("\n")) if len("".join(x.split())) >= 10]
     sets = [shingles(x) for _, _, x in lines]
     top = list(range(len(lines)))
     for a in range(len(lines)):
@@ -53,12 +53,13 @@ def test_repeats_equal_those_of_all_pairs(spark):
 
 
 def test_every_character_counts(spark):
-    """Made-up lines: addresses that differ at their ends and a changed letter."""
+    """Made-up lines: addresses that differ at their ends, a changed letter, and lines without spaces or of few words."""
     start = "download the full report here: https://example.com/files/"
     prose = "the committee will publish its findings before the end of this year"
     texts = [f"{start}2021/budget", f"{start}1998/weather-map-of-the-north", prose, prose.replace("publish", "publich")]
+    texts += ["保留所有权利未经许可不得转载本文内容"] * 2 + ["All rights reserved."] * 2 + ["Yes."] * 2
     got = {r.doc_id: r.n_repeated for r in line_counts(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()}
-    assert [i for i, n in sorted(got.items()) if n] == [3]
+    assert [i for i, n in sorted(got.items()) if n] == [3, 5, 7]
 
 
 def test_empty_table(spark):
