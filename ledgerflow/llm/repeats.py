@@ -6,6 +6,8 @@ together as one packed string to the minimiser's bucket; equal windows have
 equal minimisers, so they meet in one bucket, where sorting finds each window's
 first place exactly. A task first drops windows that it has itself seen before,
 so a passage that fills a third of the corpus reaches its bucket once per task.
+A phrase shorter than a window may still bring very many different windows to
+one bucket; such a bucket is split by the hash of the whole window.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ RUN = 4
 #: Text that one bucket should receive.
 BUCKET_BYTES = 2_000_000
 TASK_BYTES = 6_000_000
+#: Windows above which a bucket is split, and windows that each of its parts should receive.
+CROWDED, PART_WINDOWS = 600_000, 50_000
 
 _PARTS = "bucket long, docs binary, starts binary, text binary, seen binary"
 _SPANS = "doc_id long, start int, words int"
@@ -58,7 +62,35 @@ def _spans(doc: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarray,
     return doc[head], start[head], n + window - 1
 
 
-def _send(window: int, buckets: int):
+def _minimisers(w: Words, window: int) -> np.ndarray:
+    """The smallest hash among the short runs of the window beginning at each word."""
+    low = run_hash(w.hash, RUN)
+    span, reach = 1, window - RUN + 1
+    while span < reach:  # smallest of the next `reach` runs, by doubling
+        step = min(span, reach - span)
+        low = np.minimum(low[: len(low) - step], low[step:])
+        span += step
+    return low
+
+
+def _count(window: int, buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, np.int64)
+        for part in chunks(batches, "text", TASK_BYTES):
+            w = split_words(part.column("text"), SPACED)
+            at = run_starts(w.first, window)
+            if len(at):
+                whole = run_hash(w.hash, window)[at]
+                some = np.flatnonzero(whole % np.uint64(8) == 0)  # an eighth of all different windows is enough to tell crowded buckets
+                _, once = np.unique(whole[some], return_index=True)
+                total += 8 * np.bincount((_minimisers(w, window)[at[some[once]]] % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["bucket", "windows"])
+
+    return run
+
+
+def _send(window: int, buckets: int, splits: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3)
         for part in chunks(batches, "text", TASK_BYTES):
@@ -71,21 +103,19 @@ def _send(window: int, buckets: int):
             later = _later_windows(w, at, np.arange(len(at)), window)
             doc, start = ids[w.row[at]], at - w.first[w.row[at]]
             seen = np.stack(_spans(doc[later], start[later], window)).astype(np.int64)
-            low = run_hash(w.hash, RUN)
-            span, reach = 1, window - RUN + 1
-            while span < reach:  # smallest of the next `reach` runs, by doubling
-                step = min(span, reach - span)
-                low = np.minimum(low[: len(low) - step], low[step:])
-                span += step
-            low, at, doc, start = low[at][~later], at[~later], doc[~later], start[~later]
+            at, doc, start = at[~later], doc[~later], start[~later]
+            low = _minimisers(w, window)[at]
+            bucket = (low % np.uint64(buckets)).astype(np.int64)
+            if (splits > 1).any():
+                bucket += buckets * (run_hash(w.hash, window)[at] % splits[bucket].astype(np.uint64)).astype(np.int64)
             new = np.ones(len(at), bool)
-            new[1:] = (low[1:] != low[:-1]) | (at[1:] != at[:-1] + 1)
+            new[1:] = (low[1:] != low[:-1]) | (at[1:] != at[:-1] + 1) | (bucket[1:] != bucket[:-1])
             head = np.flatnonzero(new)
             last = at[np.append(head[1:], len(at)) - 1] + window - 1 if len(at) else at
             text, _ = packed(w)
             size = w.end - w.start + 1
             begin = np.cumsum(size) - size
-            bucket = (low[head] % np.uint64(buckets)).astype(np.int64)
+            bucket = bucket[head]
             by = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[by], prepend=-1))
             rows = []
@@ -126,16 +156,25 @@ def _meet(window: int):
     return run
 
 
+def _dealt(documents: DataFrame, window: int, crowded: int = CROWDED, part_windows: int = PART_WINDOWS) -> DataFrame:
+    """All windows, packed, with the bucket where each meets its equals; none receives many more than ``crowded`` different ones."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(16, size // BUCKET_BYTES)
+    texts = documents.select("doc_id", "text")
+    counts = texts.mapInArrow(_count(window, buckets), "bucket long, windows long").groupBy("bucket").agg(F.sum("windows").alias("windows"))
+    splits = np.ones(buckets, np.int64)
+    for bucket, windows in counts.where(F.col("windows") > crowded).collect():
+        splits[bucket] = -(-windows // part_windows)
+    return texts.mapInArrow(_send(window, buckets, splits), _PARTS)
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc_id, start, words)``: runs of words covered by windows that also begin earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the
     same one. Spans of a document may overlap. Null and short texts have none.
     """
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(16, size // BUCKET_BYTES)
-    sent = documents.select("doc_id", "text").mapInArrow(_send(window, buckets), _PARTS)
-    return sent.groupBy("bucket").applyInArrow(_meet(window), _SPANS)
+    return _dealt(documents, window).groupBy("bucket").applyInArrow(_meet(window), _SPANS)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

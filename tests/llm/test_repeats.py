@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from ledgerflow.llm import repeats
 from ledgerflow.llm.repeats import remove_repeats
 
 SCHEMA = "doc_id long, text string, start int"
@@ -29,5 +32,19 @@ def test_matches_dictionary(spark):
     assert got == by_dictionary(rows, 20)
 
 
+def test_common_phrase_is_spread(spark, monkeypatch):
+    """A phrase shorter than a window, in other surroundings each time, does not fill one bucket."""
+    rng = random.Random(4)
+    own = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    rows = [(i, f"{own(16)} as the terms of this licence say in their first and second part {own(16)}", 1) for i in range(2000)]
+    rows += [(5000 + i, rows[i][1], 1) for i in range(0, 2000, 50)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    monkeypatch.setattr(repeats._dealt, "__defaults__", (3000, 500))
+    most = repeats._dealt(df, 20).groupBy("bucket").agg((F.sum(F.length("docs")) / 8).alias("n")).agg(F.max("n")).first()[0]
+    assert most < 3000
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeats(df).collect()}
+    assert got == by_dictionary(rows, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
