@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import interpolation, near_copies, near_lines, neighbours, phrases, pieces, repeats, secrets, shards, toxicity
+from ledgerflow.llm import interpolation, main_text, near_copies, near_lines, neighbours, phrases, pieces, repeats, secrets, shards, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +47,11 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20, relax=3.0)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds credentials, weak candidates only beside their complementary parts."""
     return secrets.digest(secrets.scan_secrets(_table(spark, folder, "documents")))
