@@ -11,11 +11,14 @@ Order of checks for one payload: shape, duplicate, validation, storage.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import variant as V
 from ledgerflow.functions.numbering import running_offsets
+from ledgerflow.functions.skew import join_heavy_keys
 from ledgerflow.functions.text import clean_text, dup_part, normalize_code
 from ledgerflow.session import shared_folder
 
@@ -457,17 +460,25 @@ def store_keys(staged: DataFrame) -> DataFrame:
     )
 
 
+def _with_keys(rows: DataFrame, first: Column, known: DataFrame) -> DataFrame:
+    """``rows`` with the aggregate ``first`` over all rows of their ``dup_key``, and what ``known`` has for it.
+
+    Keys are counted before any row is moved, and rows of a very frequent key
+    are not sent to one task; rows without a key are not moved at all.
+    """
+    keyed = rows.where(F.col("dup_key").isNotNull())
+    keys = keyed.groupBy("dup_key").agg(F.count(F.lit(1)).alias("n"), first).join(known, "dup_key", "left").checkpoint()
+    total = keys.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    found = join_heavy_keys(keyed, keys, "dup_key", "n", total)
+    return found.unionByName(rows.where(F.col("dup_key").isNull()), allowMissingColumns=True)
+
+
 def detect_duplicates(payloads: DataFrame, staged: DataFrame) -> DataFrame:
     """Duplicate key of each accepted payload, the newest staged row with it, and the first earlier payload."""
-    v = invoice_view(payloads).select(
-        "payload_id", dup_key(F.col("company_id"), F.col("vendor_id"), F.col("invoice_number")).alias("dup_key")
-    )
-    first = (
-        v.where(F.col("dup_key").isNotNull())
-        .groupBy("dup_key")
-        .agg(F.min("payload_id").alias("first_payload_id"))
-    )
-    out = v.join(store_keys(staged), "dup_key", "left").join(first, "dup_key", "left")
+    shared_folder(payloads.sparkSession)
+    v = invoice_view(payloads).select("payload_id", dup_key(F.col("company_id"), F.col("vendor_id"), F.col("invoice_number")).alias("dup_key"))
+    v = v.checkpoint()  # parsed once
+    out = _with_keys(v, F.min("payload_id").alias("first_payload_id"), store_keys(staged))
     return out.select(
         "payload_id",
         "dup_key",
@@ -500,57 +511,75 @@ def _header_fits() -> Column:
     return F.coalesce(fits, F.lit(False))
 
 
-def intake_verdicts(payloads: DataFrame, staged: DataFrame, last_staging_id: Column | None = None) -> DataFrame:
-    """One verdict per distinct payload, plus the typed rows to stage.
+@dataclass(frozen=True)
+class Known:
+    """What intake has to know of the invoices staged before: the newest one per duplicate key, and the highest ids given."""
 
-    Returns every distinct payload with ``verdict``, ``duplicate_of``,
-    ``errors``, ``line_count``, ``staging_id`` and, for received ones, the
-    header columns and ``line_info`` the store needs.
+    keys: DataFrame
+    last_staging_id: int
+    last_line_id: int
+
+
+def highest_ids(staged: DataFrame) -> DataFrame:
+    """One row with the highest ``staging_id`` and ``line_id`` of staged invoices (0 if there are none)."""
+    return staged.agg(
+        F.coalesce(F.max("staging_id"), F.lit(0)).alias("staging_id"),
+        F.coalesce(F.max(F.array_max(F.transform("lines", lambda ln: ln["line_id"]))), F.lit(0)).alias("line_id"),
+    )
+
+
+def known_invoices(staged: DataFrame) -> Known:
+    """Reads everything from the staging store itself."""
+    return Known(store_keys(staged).select("dup_key", "staged_id"), *highest_ids(staged).first())
+
+
+def typed_invoices(payloads: DataFrame) -> DataFrame:
+    """Every distinct payload, parsed, typed and validated, with its duplicate key; materialized.
+
+    Later filters and joins would otherwise be rewritten onto the raw JSON
+    expressions and parse every payload again for each condition.
     """
     view = _with_errors(invoice_view(payloads, accepted_only=False))
     view = view.withColumn("dup_key", dup_key(F.col("company_id"), F.col("vendor_id"), F.col("invoice_number")))
     view = view.withColumn("storable", _header_fits())
-    view = view.withColumn("ok", (F.size("errors") == 0) & F.col("storable"))
-    # Materialize the typed, validated invoices once. Later filters and joins
-    # would otherwise be rewritten onto the raw JSON expressions and parse
-    # every payload again for each condition.
     shared_folder(view.sparkSession)
-    view = view.checkpoint()
-    shapes = view.select("payload_id", "accepted", "received_at")
-    view = view.where(F.col("accepted")).drop("received_at")
+    return view.checkpoint()
 
-    in_store = store_keys(staged).select("dup_key", "staged_id")
-    winners = (
-        view.where(F.col("dup_key").isNotNull() & F.col("ok"))
-        .groupBy("dup_key")
-        .agg(F.min("payload_id").alias("winner_id"))
-    )
-    v = view.join(in_store, "dup_key", "left").join(winners, "dup_key", "left")
+
+def intake_verdicts(payloads: DataFrame, staged: DataFrame) -> DataFrame:
+    """One verdict per distinct payload, plus the typed rows to stage.
+
+    Returns every distinct payload with ``verdict``, ``duplicate_of``,
+    ``errors``, ``line_count``, ``staging_id`` and, for received ones, the
+    header columns and ``line_info`` the store needs.
+    """
+    return decide(typed_invoices(payloads), known_invoices(staged))
+
+
+def decide(view: DataFrame, known: Known) -> DataFrame:
+    """``intake_verdicts`` on ``typed_invoices``. Verdicts are found on a few narrow columns and joined to the invoices once."""
+    narrow = view.where("accepted").select("payload_id", "dup_key", "storable", F.size("errors").alias("n_errors"), F.size("line_info").alias("n_lines"))
+    valid = (F.col("n_errors") == 0) & F.col("storable")
+    v = _with_keys(narrow, F.min(F.when(valid, F.col("payload_id"))).alias("winner_id"), known.keys)
     verdict = (
         F.when(F.col("staged_id").isNotNull(), F.lit("duplicate"))
         .when(F.col("winner_id") < F.col("payload_id"), F.lit("duplicate"))
-        .when(F.size("errors") > 0, F.lit("invalid"))
+        .when(F.col("n_errors") > 0, F.lit("invalid"))
         .when(~F.col("storable"), F.lit("unstorable"))
         .otherwise(F.lit("received"))
     )
-    v = v.withColumn("verdict", verdict)
-
-    received = v.where(F.col("verdict") == "received").select(
-        "payload_id", F.size("line_info").alias("n_lines")
-    )
+    v = v.select("payload_id", "staged_id", "n_lines", verdict.alias("verdict")).checkpoint()
+    received = v.where(F.col("verdict") == "received").select("payload_id", "n_lines")
     numbered = running_offsets(received, "payload_id", {"seq": F.lit(1), "line_offset": F.col("n_lines")})
-    store = staged.agg(
-        F.coalesce(F.max("staging_id"), F.lit(0)).alias("max_id"),
-        F.coalesce(F.max(F.array_max(F.transform("lines", lambda ln: ln["line_id"]))), F.lit(0)).alias("max_line"),
+    v = v.join(numbered.select("payload_id", "seq", "line_offset"), "payload_id", "left").select(
+        "payload_id",
+        "verdict",
+        "staged_id",
+        (F.col("seq") + (known.last_staging_id + 1)).alias("staging_id"),
+        (F.col("line_offset") + (known.last_line_id + 1)).alias("first_line_id"),
     )
-    max_id = store.select("max_id").scalar()
-    max_line = store.select("max_line").scalar()
-    if last_staging_id is not None:
-        max_id = F.greatest(max_id, last_staging_id)
-    v = v.join(numbered.select("payload_id", "seq", "line_offset"), "payload_id", "left")
-    v = v.withColumn("staging_id", F.when(F.col("seq").isNotNull(), max_id + F.col("seq") + 1))
-    v = v.withColumn("first_line_id", F.when(F.col("seq").isNotNull(), max_line + F.col("line_offset") + 1))
-    out = shapes.join(v.drop("accepted"), "payload_id", "left")
+    shapes = view.select("payload_id", "accepted", "received_at")
+    out = shapes.where(~F.col("accepted")).unionByName(view.join(v, "payload_id"), allowMissingColumns=True)
     return out.select(
         "payload_id",
         F.when(~F.col("accepted"), F.lit("invalid_shape")).otherwise(F.col("verdict")).alias("verdict"),

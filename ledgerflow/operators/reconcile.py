@@ -330,6 +330,13 @@ def with_current_status(staged: DataFrame, events: DataFrame | None) -> DataFram
     return joined.select(*[F.coalesce(f"_{c}", c).alias(c) if c in state else c for c in staged.columns])
 
 
+def fold_events(events: DataFrame) -> DataFrame:
+    """One event per invoice that stands for all its events: the last number, and each column's latest non-null value."""
+    state = [c for c in events.columns if c not in ("staging_id", "event_seq")]
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("event_seq"))).alias(c) for c in state]
+    return events.groupBy("staging_id").agg(F.max("event_seq").alias("event_seq"), *latest).select(*events.columns)
+
+
 def number_events(new: DataFrame, events: DataFrame | None) -> DataFrame:
     """Gives new events, one per invoice, the ``event_seq`` that follows their invoice's last."""
     if events is None:

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Parsing invoices takes far more time than their bytes suggest, so small partitions are worth their tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -52,17 +54,14 @@ def shared_folder(spark: SparkSession) -> str:
     cluster that is an error, since executors could not see each other's files.
     """
     sc = _context(spark)
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current and sc is not None:
-        current = sc.getCheckpointDir()
-    if not current:
-        if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None or not sc.getCheckpointDir():
+        if not configured and (sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster")):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        current = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if sc is not None and not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+        if sc is not None:
+            sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerflow-"))
+    # Where the setting is missing, the context knows the folder; a running session does not take the setting any more.
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, job: str) -> str:

@@ -7,35 +7,22 @@ micro-batch finds its run committed and writes nothing twice. Duplicate
 state is the store itself and never expires; no row is dropped for being
 late.
 
-``start_verdict_counts`` keeps running counts of verdicts per hour of arrival
-in checkpointed streaming state, reading the verdicts the intake stream
-writes; a payload id counts once however often its verdict file is seen.
+``start_verdict_counts`` keeps running counts of verdicts per hour of arrival.
+Its source is the store's commit records: each new record brings the verdicts of
+its own attempt, so what a failed attempt wrote never counts.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerflow.plans.intake_job import VERDICTS, run_intake
 from ledgerflow.schemas import INVOICE_PAYLOADS
+from ledgerflow.sources.store import COMMIT, commits, commits_folder, read_files, read_runs, write_run
 
-VERDICT_SCHEMA = StructType(
-    [
-        StructField("payload_id", LongType()),
-        StructField("verdict", StringType()),
-        StructField("duplicate_of", LongType()),
-        StructField("errors", ArrayType(StringType())),
-        StructField("line_count", IntegerType()),
-        StructField("staging_id", LongType()),
-        StructField("received_at", TimestampNTZType()),
-        StructField("company_id", StringType()),
-    ]
-)
+COUNTS = "verdict_counts"
 
 
 def start_intake_stream(
@@ -69,26 +56,31 @@ def start_verdict_counts(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts running counts of verdicts per arrival hour over the verdicts written under ``root``."""
-    verdicts = spark.readStream.schema(VERDICT_SCHEMA).parquet(f"{root}/{VERDICTS}")
-    counts = (
-        verdicts.dropDuplicates(["payload_id"])
-        .groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"), "verdict")
-        .agg(F.count(F.lit(1)).alias("payloads"))
-    )
+    """Starts running counts of verdicts per arrival hour over the intake runs that commit under ``root``.
 
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        # A replayed epoch writes a second, identical attempt; readers take one attempt per epoch.
-        batch.write.mode("errorifexists").parquet(f"{out}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
+    Each micro-batch adds its runs' counts to the store under ``out`` as one run of its own,
+    so a micro-batch that is repeated after a crash adds nothing.
+    """
+    records = spark.readStream.schema(COMMIT).option("recursiveFileLookup", True).parquet(commits_folder(root))
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint)
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        # Compactions repeat what earlier runs brought; of two attempts of one run only one counts.
+        new = batch.where(F.size("replaces") == 0).join(commits(session, root).select("attempt"), "attempt", "left_semi")
+        new = new.select(*COMMIT.names).withColumn("tables", F.filter("tables", lambda t: t["name"] == VERDICTS))
+        verdicts = read_files(session, root, VERDICTS, new.collect())
+        if verdicts is not None:
+            hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour")
+            write_run(session, out, f"epoch-{epoch_id}", {COUNTS: verdicts.groupBy(hour, "verdict").agg(F.count(F.lit(1)).alias("payloads"))})
+
+    writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The complete counts table written by the latest micro-batch (one attempt of it)."""
-    all_rows = spark.read.parquet(out)
-    last = all_rows.agg(F.max("epoch")).first()[0]
-    attempt = all_rows.where(F.col("epoch") == last).agg(F.min("attempt")).first()[0]
-    return spark.read.parquet(f"{out}/epoch={last}/attempt={attempt}")
+    """``(hour, verdict, payloads)`` over all that the counting stream has seen."""
+    counts = read_runs(spark, out, COUNTS)
+    if counts is None:
+        return spark.createDataFrame([], "hour timestamp_ntz, verdict string, payloads bigint")
+    return counts.groupBy("hour", "verdict").agg(F.sum("payloads").alias("payloads"))

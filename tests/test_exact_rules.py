@@ -3,11 +3,9 @@
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
 
 from ledgerflow.functions.tables import clamp_page, paginate
 from ledgerflow.operators import intake, reports
-from ledgerflow.sources import store
 from ledgerflow.sources.tables import Tables
 
 
@@ -27,14 +25,6 @@ def test_page_far_past_the_end_is_empty(spark):
     assert page.columns == ["id", "position"] and page.count() == 0
 
 
-def test_only_a_missing_store_reads_as_empty(spark, tmp_path):
-    assert store.committed_attempts(spark, str(tmp_path)) is None
-    (tmp_path / "_commits").mkdir()
-    (tmp_path / "_commits" / "part-0.parquet").write_text("not a Parquet file")
-    with pytest.raises(Exception, match="."):
-        store.committed_attempts(spark, str(tmp_path)).count()
-
-
 def _payloads(spark, texts):
     rows = [(i, datetime(2026, 1, 1), "f", text) for i, text in enumerate(texts)]
     return spark.createDataFrame(rows, "payload_id long, received_at timestamp_ntz, source_file string, raw string")

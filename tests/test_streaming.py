@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import intake as I
 from ledgerflow.plans.intake_job import all_verdicts, run_intake
 from ledgerflow.schemas import INVOICE_PAYLOADS, TABLES
-from ledgerflow.sources.store import read_runs
+from ledgerflow.sources.store import compact, read_runs
 from ledgerflow.streaming.intake_stream import latest_counts, start_intake_stream, start_verdict_counts
 
 
@@ -48,9 +48,26 @@ def test_single_micro_batch_equals_batch_and_replay_is_idempotent(spark):
     q.awaitTermination()
     assert read_runs(spark, f"{work}/store", "staged_invoices", TABLES["staged_invoices"]).count() == 3
     assert all_verdicts(spark, f"{work}/store").count() == 6
-    c = start_verdict_counts(spark, f"{work}/store", f"{work}/counts", f"{work}/counts_cp")
-    c.awaitTermination()
-    assert sum(r.payloads for r in latest_counts(spark, f"{work}/counts").collect()) == 6
+
+
+def test_running_counts_follow_commits(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    root, empty = f"{work}/store", spark.createDataFrame([], TABLES["staged_invoices"])
+    payloads = made_up_payloads(spark)
+
+    def counted():
+        start_verdict_counts(spark, root, f"{work}/counts", f"{work}/counts_cp").awaitTermination()
+        by_hour = latest_counts(spark, f"{work}/counts")
+        return {r.verdict: r.payloads for r in by_hour.groupBy("verdict").agg(F.sum("payloads").alias("payloads")).collect()}
+
+    run_intake(spark, payloads.where("payload_id < 4"), empty, root, "a", "2024-03-02 00:00:00")
+    # An attempt that wrote its verdicts and died before its commit record.
+    all_verdicts(spark, root).write.parquet(f"{root}/intake_verdicts/died")
+    assert counted() == {"received": 2, "duplicate": 1}
+    run_intake(spark, payloads, empty, root, "b", "2024-03-02 00:00:00")
+    compact(spark, root)
+    want = {"received": 3, "duplicate": 1, "invalid": 1, "invalid_shape": 1}
+    assert counted() == want and counted() == want
 
 
 def test_multi_batch_stream_keeps_one_received_per_key(spark):
