@@ -269,7 +269,8 @@ def extract_invoice_lines(
         h = h.where(F.col("invoice_number") == F.lit(invoice_number))
     # The inner join with the headers keeps only their lines, so no separate semi-join is needed.
     rows = _voucher_line_rows(None, voucher_lines, po_lines, gl)
-    j = h.select("voucher_key", "invoice_number", "invoice_date", "due_date", "company_id", "vendor_key", "vendor_id", "vendor_name").join(
+    header = ["voucher_key", "invoice_number", "invoice_date", "due_date", "company_id", "vendor_key", "vendor_id", "vendor_name", "updated_at"]
+    j = h.select(*header).join(
         rows, "voucher_key", "inner"
     )
     return j.select(
@@ -307,9 +308,20 @@ def extract_invoice_lines(
         "qty_open_to_receive",
         "qty_returned_credit",
         "qty_returned_replacement",
+        "updated_at",
     )
 
 
+def page_order(extract: str) -> list[Column]:
+    """A total order of each extract that clients read page by page."""
+    c = F.col
+    return {
+        "invoice_lines": [c("updated_at").desc(), c("voucher_key"), c("seq_no"), c("voucher_line_key"), c("dist_key")],
+        "receipts": [c("receipt_date").desc(), c("receipt_number"), c("receipt_line_number"), c("receipt_line_key"), c("dist_key")],
+        "statements": [c("customer_id"), c("invoice_date").desc(), c("invoice_key")],
+    }[extract]
+
+
 def _receipt_line_rows(receipts: DataFrame) -> DataFrame:
     return receipts.select(
         "receipt_key", "vendor_key", "company_id", "tran_id", "tran_date", F.explode("lines").alias("l")

@@ -18,6 +18,7 @@ from ledgerflow.operators import extracts as E
 from ledgerflow.operators import identity as Id
 from ledgerflow.operators import inbox as Ib
 from ledgerflow.operators import intake as I
+from ledgerflow.operators import matching as Mt
 from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports as Rp
 from ledgerflow.operators import suggest as Sg
@@ -25,6 +26,7 @@ from ledgerflow.operators import vouchers as Vo
 from ledgerflow.plans import export_job, import_job, intake_job, lifecycle_job, reconcile_job
 from ledgerflow.schemas import TABLES
 from ledgerflow.session import new_work_folder, shared_folder
+from ledgerflow.sources import page_store
 from ledgerflow.sources.tables import Tables
 
 # Parameters of the scheduled runs. Results repeat because time is passed in.
@@ -97,6 +99,21 @@ def extract_receipts(spark, folder):
     return E.extract_receipts(t.receipts, t.ap_vendors, t.po_lines, t.purchase_orders, UPDATED_SINCE)
 
 
+def extract_pages(spark, folder):
+    """Stores the invoice-line and receipt extracts by page and lists where every row lies."""
+    t = _t(spark, folder)
+    root = new_work_folder(spark, "pages")
+    lines = E.extract_invoice_lines(t.vouchers, t.ap_vendors, t.voucher_lines, t.po_lines, t.gl_accounts, UPDATED_SINCE)
+    extracts = {"invoice_lines": lines, "receipts": extract_receipts(spark, folder)}
+    page_store.store_pages(spark, root, "full", {n: (df, E.page_order(n)) for n, df in extracts.items()}, clamp_page().size)
+    keys = {"invoice_lines": "voucher_line_key", "receipts": "receipt_line_key"}
+    lines, receipts = (
+        page_store.all_pages(spark, root, "full", n).select(F.lit(n).alias("extract"), "position", "page", F.col(key).alias("line_key"), "dist_key")
+        for n, key in keys.items()
+    )
+    return lines.unionByName(receipts)
+
+
 def _extracts(t: Tables) -> dict[str, DataFrame]:
     return {
         "extract_vendors": E.extract_vendors(t.ap_vendors, UPDATED_SINCE),
@@ -372,6 +389,23 @@ def vendor_identity_clusters(spark, folder):
     return Id.vendor_identity_clusters(_t(spark, folder).ap_vendors)
 
 
+# -- checks before payment ------------------------------------------------------
+
+def three_way_match(spark, folder):
+    t = _t(spark, folder)
+    return Mt.three_way_match(t.staged_invoices, t.po_lines, t.purchase_orders, t.receipts)
+
+
+def duplicate_payment_risk(spark, folder):
+    t = _t(spark, folder)
+    return Mt.duplicate_payment_risk(t.vouchers, t.manual_vouchers)
+
+
+def vendor_master_changes(spark, folder):
+    t = _t(spark, folder)
+    return Mt.vendor_master_changes(t.ap_vendors_prev, t.ap_vendors)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL (DuckDB dialect, tables as views under their names) for the runs above that have it.
 

@@ -114,6 +114,20 @@ VOUCHERS = _struct(
     ("updated_at", TS),
 )
 
+MANUAL_VOUCHERS = _struct(
+    ("voucher_key", LongType()),
+    ("company_id", StringType()),
+    ("vendor_key", LongType()),
+    ("tran_id", StringType()),
+    ("tran_no", StringType()),
+    ("tran_date", TS),
+    ("due_date", TS),
+    ("tran_amt", MONEY),
+    ("balance", MONEY),
+    ("status", IntegerType()),
+    ("created_at", TS),
+)
+
 VOUCHER_LINES = _struct(
     ("voucher_line_key", LongType()),
     ("voucher_key", LongType()),
@@ -285,11 +299,13 @@ COMPANY_SETUP = _struct(
 
 TABLES: dict[str, StructType] = {
     "ap_vendors": AP_VENDORS,
+    "ap_vendors_prev": AP_VENDORS,
     "gl_accounts": GL_ACCOUNTS,
     "purchase_orders": PURCHASE_ORDERS,
     "po_lines": PO_LINES,
     "receipts": RECEIPTS,
     "vouchers": VOUCHERS,
+    "manual_vouchers": MANUAL_VOUCHERS,
     "voucher_lines": VOUCHER_LINES,
     "invoice_payloads": INVOICE_PAYLOADS,
     "staged_invoices": STAGED_INVOICES,
