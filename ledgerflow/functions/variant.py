@@ -15,6 +15,8 @@ from ledgerflow.functions.text import clean_text
 
 #: Holds any storable amount, and what such amounts add up to, with more decimals than are stored.
 EXACT = "decimal(37,10)"
+#: Holds amounts below a thousand million with every decimal that a sender's floating-point number can have.
+FINE = "decimal(37,28)"
 
 
 def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:

@@ -237,6 +237,7 @@ def _typed_line(r: Column, memo: Column, invoice_number: Column) -> Column:
         if name == "line_amount":
             v = V.number_only(v)
             fields.append(V.get(v, "$", V.EXACT).alias("exact_amount"))
+            fields.append(V.get(v, "$", V.FINE).alias("fine_amount"))
         if kind == "text":
             val = clean_text(_text(v))
             fits.append(val.isNull() | (F.length(val) <= LINE_TEXT_LIMITS[name]))
@@ -314,6 +315,7 @@ def invoice_view(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
         V.iso_date(export_text).alias("_export_date"),
         V.as_decimal(V.number_only(F.col("v_totalAmount"))).alias("total_amount"),
         V.get(V.number_only(F.col("v_totalAmount")), "$", V.EXACT).alias("_exact_total"),
+        V.get(V.number_only(F.col("v_totalAmount")), "$", V.FINE).alias("_fine_total"),
         V.is_present(F.col("k_totalAmount")).alias("_has_total"),
         V.is_falsy(*f("invoiceNumber")).alias("_number_empty"),
         V.is_falsy(*f("vendorId")).alias("_vendor_id_empty"),
@@ -353,9 +355,25 @@ def _line_sum(line_info: Column) -> Column:
     return F.aggregate(line_info, zero, lambda acc, ln: (acc + F.coalesce(ln["exact_amount"], zero)).try_cast(V.EXACT))
 
 
-def _is_off(total: Column, line_sum: Column, tolerance: float = 0.01) -> Column:
-    """Whether the total and the sum of lines, both exact, differ by more than ``tolerance``."""
-    return F.coalesce(F.abs(total - line_sum) > F.lit(str(tolerance)).cast("decimal(19,10)"), F.lit(True))
+def _is_off(tolerance: float = 0.01) -> Column:
+    """Whether the total and the sum of lines differ by more than ``tolerance``, a missing total counting as 0.
+
+    All decimals count where every amount is below a thousand million, and ten of them beyond.
+    """
+    fine_zero, zero = F.lit(0).cast(V.FINE), F.lit(0).cast(V.EXACT)
+
+    def fine(exact: Column, value: Column) -> Column:
+        return F.when(exact.isNull(), fine_zero).otherwise(value)
+
+    fine_sum = F.aggregate("line_info", fine_zero, lambda acc, ln: (acc + fine(ln["exact_amount"], ln["fine_amount"])).try_cast(V.FINE))
+    off = [
+        F.abs(total - lines) > F.lit(str(tolerance)).cast("decimal(19,10)")
+        for total, lines in (
+            (fine(F.col("_exact_total"), F.col("_fine_total")), fine_sum),
+            (F.coalesce("_exact_total", zero), _line_sum(F.col("line_info"))),
+        )
+    ]
+    return F.coalesce(*off, F.lit(True))
 
 
 def _with_errors(view: DataFrame) -> DataFrame:
@@ -394,8 +412,7 @@ def _with_errors(view: DataFrame) -> DataFrame:
         )
 
     per_line = F.flatten(F.coalesce(F.transform("line_info", line_errors), F.array().cast("array<array<string>>")))
-    total = F.coalesce(F.col("_exact_total"), F.lit(0).cast(V.EXACT))
-    mismatch = F.col("_lines_is_array") & _is_off(total, _line_sum(F.col("line_info")))
+    mismatch = F.col("_lines_is_array") & _is_off()
     errors = F.array_compact(F.concat(header, per_line, F.array(code(mismatch, "total_mismatch"))))
     return view.withColumn("errors", errors)
 
@@ -421,7 +438,7 @@ def reconcile_totals(payloads: DataFrame, tolerance: float = 0.01) -> DataFrame:
         F.col("total_amount").alias("total"),
         line_sum.alias("line_sum"),
         diff.alias("difference"),
-        F.when(F.col("total_amount").isNotNull(), _is_off(F.col("_exact_total"), F.col("_exact_sum"), tolerance)).alias("mismatch"),
+        F.when(F.col("total_amount").isNotNull(), _is_off(tolerance)).alias("mismatch"),
     )
 
 

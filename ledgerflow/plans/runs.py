@@ -286,7 +286,8 @@ def invoice_lifecycle(spark, folder):
 
 
 def gl_account_suggestion(spark, folder):
-    return Sg.gl_account_suggestion(_t(spark, folder).staged_invoices)
+    t = _t(spark, folder)
+    return Sg.gl_account_suggestion(t.staged_invoices, t.po_lines)
 
 
 def invoice_status(spark, folder):

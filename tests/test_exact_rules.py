@@ -62,6 +62,8 @@ def test_totals_are_compared_with_all_their_decimals(spark):
     assert [r.errors for r in intake.validate_invoices(_payloads(spark, texts)).orderBy("payload_id").collect()] == [
         ["total_mismatch"], [], [], ["total_mismatch"]
     ]
+    close = [_invoice("10.01", "9.99999999999"), _invoice("0.31", "0.1", "0.20000000000000001"), _invoice("0.30999999999999999", "0.29999999999999998", "1e-17"), _invoice("1e20", "1e20", "0.01", "0.001")]
+    assert [r.errors for r in intake.validate_invoices(_payloads(spark, close)).orderBy("payload_id").collect()] == [["total_mismatch"], [], [], ["total_mismatch"]]
     big = _invoice("5", "900000000000000", "900000000000000")
     rows = intake.reconcile_totals(_payloads(spark, [big, *texts])).orderBy("payload_id").collect()
     assert [(r.line_sum, r.mismatch) for r in rows] == [
