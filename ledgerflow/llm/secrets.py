@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 BARE_KEY = re.compile(r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])")
 USER = re.compile(r"""(?<![A-Za-z])(?:user(?:_?name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[^\s"',;]+""", re.ASCII | re.IGNORECASE)
-ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]*://[^\s\"'<>]+")
+#: An endpoint is a scheme (a letter, then letters and these), ``://`` and what follows up to white space, a quote or an angle bracket.
+SCHEME_SIGNS = "0123456789+.-"
+ADDRESS = re.compile(r"[^\s\"'<>]+")
 
 #: Kinds in the order in which spans with one start are listed, and the part of a credential that each is.
 PARTS = {"assign": "secret", "access": "identifier", "hex": "secret", "bare_key": "secret", "user": "identifier", "endpoint": "endpoint"}
@@ -42,6 +45,20 @@ def strong_spans(text: str) -> list[Span]:
     return found + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
+def endpoints(text: str) -> list[Span]:
+    """Endpoints, found from their ``://`` backwards, so that long runs of letters cost no more than other text."""
+    found, at = [], 0
+    while (colon := text.find("://", at)) >= 0:
+        before = text[at:colon]
+        scheme = before[len(before.rstrip(ascii_lowercase + SCHEME_SIGNS)) :].lstrip(SCHEME_SIGNS)
+        address = ADDRESS.match(text, colon + 3) if scheme else None
+        at = colon + 3
+        if address:
+            at = address.end()
+            found.append((colon - len(scheme), at, "endpoint"))
+    return found
+
+
 def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span]:
     """Weak candidates outside ``strong`` spans that have their complementary parts in scope.
 
@@ -53,7 +70,7 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
         weak += [(*m.span(), "user") for m in USER.finditer(text)]
     if not weak and not strong:
         return []
-    weak += [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)] if "://" in text else []
+    weak += endpoints(text)
     taken = sorted(strong)
     weak = [w for w in weak if not any(s[0] < w[1] and w[0] < s[1] for s in taken[max(0, bisect_left(taken, (w[0],)) - 3) : bisect_left(taken, (w[1],))])]
     parts: dict[str, tuple[list[int], list[int]]] = {}
