@@ -117,13 +117,17 @@ def run_prepare_import(
     materialized once, so the outputs do not each scan the whole store again.
     """
     events = status_events(spark, root)
-    staged = R.with_current_status(staged_store(spark, staged, root), events)
+    store = staged_store(spark, staged, root)
+    # The next invoices are found on a few columns; raw texts and lines are read for them alone.
+    state = ["status", "session_key", "voucher_key", "message", "processed_at"]
+    narrow = R.with_current_status(store.select("staging_id", "company_id", "created_at", *state), events)
     known = [read_runs(spark, root, "import_sessions"), attempts]
-    last_key = spark.range(1).select(last_session_key(staged, [df for df in known if df is not None])).first()[0]
+    last_key = spark.range(1).select(last_session_key(narrow, [df for df in known if df is not None])).first()[0]
     earlier_setup = read_runs(spark, root, "company_setup")
     if earlier_setup is not None:
         company_setup = company_setup.select("company_id").union(earlier_setup.select("company_id"))
-    taken = Vo.next_invoices(staged, batch_size).checkpoint()
+    chosen = Vo.next_invoices(narrow, batch_size).select("staging_id", *state).checkpoint()
+    taken = store.drop(*state).join(chosen, "staging_id").select(*store.columns).checkpoint()
     out = plan_import(taken, gl, company_setup, batch_size, run_ts, F.lit(last_key).cast("bigint"))
     outcome = out["outcome"].checkpoint()
     out["outcome"] = outcome
