@@ -84,6 +84,21 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(text, time, left, right, merges[:, 0], merges[:, 1], byte, usable)
 
 
+def _suffix_order(keys: np.ndarray, length: int, wanted: int) -> np.ndarray:
+    """Places sorted by their next ``wanted`` characters, where ``keys`` orders them by the next ``length``.
+
+    The ranks of two neighbouring stretches order one of twice the length. The text ends with its smallest character.
+    """
+    while True:
+        order = np.argsort(keys)
+        if length >= wanted:
+            return order
+        rank = np.empty(len(keys), np.int64)
+        rank[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+        keys = rank * len(keys) + np.append(rank[length:], np.zeros(min(length, len(rank)), np.int64))
+        length *= 2
+
+
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.v = v = vocabulary
@@ -94,6 +109,9 @@ class Encoder:
         self.length = np.array([len(v.text[i]) for i in self.ids])
         flat = np.frombuffer("".join(v.text[i] for i in self.ids).encode("utf-32-le"), np.uint32)
         self.alphabet = np.unique(flat)
+        self.letter = np.full(0x110000, len(self.alphabet) + 1, np.int32)  # number of every character, the same for all strange ones
+        self.letter[self.alphabet] = np.arange(1, len(self.alphabet) + 1)
+        self.letter[0] = 0
         self.bits = int(len(self.alphabet) + 2).bit_length()
         self.each = 63 // self.bits  # characters in one key
         self.keys = -(-int(self.length.max()) // self.each)
@@ -128,16 +146,14 @@ class Encoder:
 
     def _occurrences(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (place, index of piece) at which a piece occurs in the text."""
-        slot = np.minimum(np.searchsorted(self.alphabet, code), len(self.alphabet) - 1)
-        letter = np.where(self.alphabet[slot] == code, slot + 1, len(self.alphabet) + 1) * (code > 0)
-        padded = np.append(letter, np.zeros(self.keys * self.each, np.int64))
+        padded = np.append(self.letter[code].astype(np.int64), np.zeros(self.keys * self.each, np.int64))
         keys = []
         for k in range(self.keys):
             key = np.zeros(len(code), np.int64)
             for c in range(self.each):
                 key = (key << self.bits) | padded[k * self.each + c :][: len(code)]
             keys.append(key)
-        suffixes = np.lexsort(keys[::-1])
+        suffixes = _suffix_order(keys[0], self.each, self.keys * self.each)
         keys = [key[suffixes] for key in keys]
 
         def bound(piece: list[np.ndarray], after: bool) -> np.ndarray:
@@ -186,11 +202,11 @@ class Encoder:
         begin = np.cumsum(size + 1) - size - 1
         place, piece = self._occurrences(code)
         ids, length = self.ids[piece], self.length[piece]
-        strange = np.flatnonzero(~np.isin(code, self.alphabet) & (code > 0))
+        strange = np.flatnonzero(self.letter[code] > len(self.alphabet))
         place, ids, length = np.append(place, strange), np.append(ids, np.full(len(strange), self.size)), np.append(length, np.ones(len(strange), np.int64))
         end = place + length
-        depth = end - begin[np.searchsorted(begin, place, "right") - 1]
-        by = np.argsort(depth, kind="stable")
+        depth = end - np.repeat(begin, size + 1)[place]
+        by = np.argsort(depth.astype(np.uint16) if size.max() < 2**16 else depth, kind="stable")  # small numbers sort faster
         place, ids, length, end = place[by], ids[by], length[by], end[by]
         last, back = np.full(len(code) + 1, _UNREACHED), np.zeros(len(code) + 1, np.int64)
         last[begin] = _START
