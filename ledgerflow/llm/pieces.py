@@ -278,3 +278,19 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(cuts)), lists, pa.array(same)], ["doc_id", "n_pieces", "pieces", "restored"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_pieces int, pieces array<int>, restored boolean")
+
+
+def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``(doc_id, text)``: the texts that lists of piece ids stand for, given as ``(doc_id, pieces)``.
+
+    Null and empty lists give an empty text. Other columns are ignored; equal ids do no harm.
+    """
+    vocabulary = read_vocabulary(model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for part in batches:
+            texts = [encoder.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column("pieces")]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id long, text string")
