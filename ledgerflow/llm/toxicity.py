@@ -3,6 +3,9 @@
 A text is the bag of character n-grams of its words. Their embeddings are
 averaged and classified, and both layers are trained together, so a misspelt
 word that training never saw still brings the vectors of the n-grams it shares.
+The average is weighted: an n-gram counts by how much more common it is in toxic
+texts than in others, so that one insult stands out in a long text, and n-grams
+that are rare or tell nothing don't count at all.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from ledgerflow.llm.words import chunks, mix
 
 #: Characters of an n-gram (a word's ends count as one each), and rows of the embedding table that they are hashed to.
 GRAMS = range(3, 7)
-ROWS, WIDTH = 1 << 17, 8
+ROWS, WIDTH = 1 << 20, 8
 #: Labelled texts that the model is trained on, half of them toxic where there are enough.
 EXAMPLES = 4000
 EPOCHS, BATCH, RATE = 5, 32, 0.8
+#: Training texts that an n-gram must occur in, average texts added to its counts, least log ratio of its shares in toxic and other texts, and weight that every bag has beside its n-grams.
+LEAST_TEXTS, ADDED_TEXTS, LEAST_RATIO, OWN_WEIGHT = 5, 10, 1.0, 20.0
 
 _PRIME = np.uint64(0x100000001B3)
 
@@ -46,17 +51,38 @@ def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield row[: len(gram)][whole], (mix(gram[whole]) % np.uint64(ROWS)).astype(np.int32)
 
 
-def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its table rows and their shares of the bag."""
-    row, gram = (np.concatenate(x) for x in zip(*subwords(texts)))
-    keys, n = np.unique(row.astype(np.int64) * ROWS + gram, return_counts=True)
-    cuts = np.searchsorted(keys, np.arange(1, len(texts)) * ROWS)
-    return [((k % ROWS).astype(np.int32), (c / max(c.sum(), 1)).astype(np.float32)) for k, c in zip(np.split(keys, cuts), np.split(n, cuts))]
-
-
-def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Trains both layers; returns what each table row adds to the log-odds, and the log-odds of an empty text."""
-    bags = [bag for i in range(0, len(texts), 100) for bag in _bags(texts[i : i + 100])]
+def _bags(texts: pa.Array, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text, as (row of ``texts``, row of the table) in order; with ``weight``, only those that have any."""
+    found = [np.zeros(0, np.int64)]
+    for row, gram in subwords(texts):
+        used = slice(None) if weight is None else weight[gram] > 0
+        found.append(row[used].astype(np.int64) * ROWS + gram[used])
+    keys = np.unique(np.concatenate(found))
+    return keys // ROWS, keys % ROWS
+
+
+def _weights(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """What each n-gram counts in a bag: the log ratio of its shares in toxic and other texts, or 0 if that is low or rests on few texts."""
+    texts = np.bincount(labels, minlength=2)
+    counts = [np.zeros(ROWS), np.zeros(ROWS)]
+    for bag, label in zip(bags, labels):
+        counts[label][bag] += 1
+    if not texts.all():
+        return np.zeros(ROWS, np.float32)
+    other, toxic = ((n + ADDED_TEXTS * k / len(labels)) / k for n, k in zip(counts, texts))
+    ratio = np.log(toxic / other)
+    return np.where((sum(counts) >= LEAST_TEXTS) & (ratio >= LEAST_RATIO), ratio, 0).astype(np.float32)
+
+
+def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Trains both layers; returns the n-grams that count, their weights, what they add to the log-odds, and the log-odds of an empty text."""
+    bags = []
+    for i in range(0, len(texts), 100):
+        row, gram = _bags(texts[i : i + 100])
+        bags += np.split(gram, np.searchsorted(row, np.arange(1, len(texts[i : i + 100]))))
+    counted = _weights(bags, labels)
+    bags = [bag[counted[bag] > 0] for bag in bags]
+    bags = [(bag, counted[bag] / (counted[bag].sum() + OWN_WEIGHT)) for bag in bags]
     rng = np.random.default_rng(0)
     table = rng.normal(0, 0.1, (ROWS, WIDTH)).astype(np.float32)
     out, bias = rng.normal(0, 0.5, (WIDTH, 2)).astype(np.float32), np.log(np.array([0.9, 0.1], np.float32))
@@ -81,16 +107,15 @@ def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[np.
             for layer, total, slope in ((out, out_sum, vector.T @ p), (bias, bias_sum, p.sum(0))):
                 total += slope**2
                 layer -= RATE * slope / np.sqrt(total)
-    return (table @ (out[:, 1] - out[:, 0])).astype(np.float64), float(bias[1] - bias[0])
+    grams = np.flatnonzero(counted)
+    return grams, counted[grams], table[grams] @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0])
 
 
-def predict(texts: pa.Array, odds: np.ndarray, start: float) -> np.ndarray:
-    """The probability that each text is toxic."""
-    total, count = np.zeros(len(texts)), np.zeros(len(texts))
-    for row, gram in subwords(texts):
-        total += np.bincount(row, odds[gram], len(texts))
-        count += np.bincount(row, minlength=len(texts))
-    return 1 / (1 + np.exp(-(total / np.maximum(count, 1) + start)))
+def predict(texts: pa.Array, weight: np.ndarray, odds: np.ndarray, start: float) -> np.ndarray:
+    """The probability that each text is toxic, by the weight and log-odds of every table row."""
+    row, gram = _bags(texts, weight)
+    total, size = (np.bincount(row, x, len(texts)) for x in (weight[gram] * odds[gram], weight[gram]))
+    return 1 / (1 + np.exp(-(total / (size + OWN_WEIGHT) + start)))
 
 
 def examples(documents: DataFrame, labels: DataFrame, use: Column, most: int = EXAMPLES) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -120,10 +145,12 @@ def toxicity(documents: DataFrame, labels: DataFrame, use: Column) -> DataFrame:
     decide a score. Null and empty texts get the score of a text without
     words; without any labels every text gets 0.1.
     """
-    odds, start = train(*examples(documents, labels, use))
+    grams, weights, adds, start = train(*examples(documents, labels, use))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, odds = np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)
+        weight[grams], odds[grams] = weights, adds
         for part in chunks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(predict(part.column("text"), odds, start))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(predict(part.column("text"), weight, odds, start))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
