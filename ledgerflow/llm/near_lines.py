@@ -1,13 +1,16 @@
 """Finds lines that nearly repeat another line of the corpus, with DataFrame functions only.
 
 A line's shingles are all its runs of five characters, so every character counts.
-MinHash signatures over them are cut into bands; lines that agree on a band are
+MinHash signatures are taken from its runs of five bytes, which are faster to cut
+and at least as alike, and combined into bands; lines that agree on a band are
 compared by the exact Jaccard similarity of their shingles, and of every class
 of linked lines only the first stays.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,13 @@ from ledgerflow.session import shared_folder
 
 #: Characters of a shingle, similarity that makes lines repeats, and characters besides white space that a line needs to be compared at all.
 SHINGLE, SIMILARITY, LEAST_CHARACTERS = 5, 0.8, 10
-#: Lines with the similarity asked for agree on some band with a probability of 1 - (1 - 0.8**3)**7 = 0.993.
-BANDS, BAND_ROWS = 7, 3
+#: Minima of a signature lie in a grid. A band takes one of each column, going down by its slope, so that two bands share one at most.
+#: Lines with the similarity asked for agree on some band with a probability of 0.993.
+GRID_ROWS, BAND_ROWS, SLOPES = 8, 5, (0, 1)
+BANDS = GRID_ROWS * len(SLOPES)
 
 _LINES = "\n"
+_MASK = (1 << 31) - 1
 
 
 def _shingles(line: Column) -> Column:
@@ -37,10 +43,16 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _bands(lines: DataFrame) -> DataFrame:
     """``(node, bands)``: one key per band of each distinct line's signature."""
-    grams = lines.select("node", F.explode(_shingles(F.col("line"))).alias("gram")).select("node", F.xxhash64("gram").alias("gram"))
-    signed = grams.groupBy("node").agg(*[F.min(F.hash("gram", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_ROWS)])
-    keys = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    return signed.select("node", F.array(*keys).alias("bands"))
+    texts = lines.select("node", "line").dropDuplicates(["node"]).select("node", F.encode("line", "UTF-8").alias("bytes"))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes") - SHINGLE + 1, F.lit(1)))
+    runs = texts.select("node", "bytes", F.explode(starts).alias("start")).select("node", F.hash(F.substring("bytes", F.col("start"), SHINGLE)).alias("run"))
+    runs = runs.select("node", F.col("run").cast("long").bitwiseAND(_MASK).alias("run"))
+    # Multiplied by different odd numbers, the same hashes come in different orders.
+    rng = random.Random(0)
+    minima = [F.min((F.col("run") * rng.randrange(1, _MASK, 2)).bitwiseAND(_MASK)).alias(f"m{i}") for i in range(GRID_ROWS * BAND_ROWS)]
+    bands = [[(top + slope * r) % GRID_ROWS * BAND_ROWS + r for r in range(BAND_ROWS)] for slope in SLOPES for top in range(GRID_ROWS)]
+    keys = [F.xxhash64(F.lit(b), *[f"m{i}" for i in band]) for b, band in enumerate(bands)]
+    return runs.groupBy("node").agg(*minima).select("node", F.array(*keys).alias("bands"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
