@@ -25,6 +25,8 @@ SHINGLE, SIMILARITY, LEAST_CHARACTERS = 5, 0.8, 10
 #: Lines with the similarity asked for agree on some band with a probability of 0.993.
 GRID_ROWS, BAND_ROWS, SLOPES = 8, 5, (0, 1)
 BANDS = GRID_ROWS * len(SLOPES)
+#: Equal minima that a pair needs before its texts are compared. At the similarity asked for 32 of the 40 are expected, and fewer than 18 have a probability below one in a million.
+LEAST_EQUAL = 18
 
 _LINES = "\n"
 _MASK = (1 << 31) - 1
@@ -41,18 +43,23 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.select("doc_id", "n", F.lower(F.trim("line")).alias("line")).select("doc_id", "n", F.xxhash64("line").alias("node"), "line")
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """``(node, bands)``: one key per band of each distinct line's signature."""
+def _signatures(lines: DataFrame) -> DataFrame:
+    """``(node, minima)`` of each distinct line."""
     texts = lines.select("node", "line").dropDuplicates(["node"]).select("node", F.encode("line", "UTF-8").alias("bytes"))
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes") - SHINGLE + 1, F.lit(1)))
     runs = texts.select("node", "bytes", F.explode(starts).alias("start")).select("node", F.hash(F.substring("bytes", F.col("start"), SHINGLE)).alias("run"))
     runs = runs.select("node", F.col("run").cast("long").bitwiseAND(_MASK).alias("run"))
     # Multiplied by different odd numbers, the same hashes come in different orders.
     rng = random.Random(0)
-    minima = [F.min((F.col("run") * rng.randrange(1, _MASK, 2)).bitwiseAND(_MASK)).alias(f"m{i}") for i in range(GRID_ROWS * BAND_ROWS)]
+    minima = [F.min((F.col("run") * rng.randrange(1, _MASK, 2)).bitwiseAND(_MASK)).cast("int") for _ in range(GRID_ROWS * BAND_ROWS)]
+    return runs.groupBy("node").agg(F.array(*minima).alias("minima"))
+
+
+def _band_keys(minima: Column) -> Column:
+    """One key per band of a signature."""
     bands = [[(top + slope * r) % GRID_ROWS * BAND_ROWS + r for r in range(BAND_ROWS)] for slope in SLOPES for top in range(GRID_ROWS)]
-    keys = [F.xxhash64(F.lit(b), *[f"m{i}" for i in band]) for b, band in enumerate(bands)]
-    return runs.groupBy("node").agg(*minima).select("node", F.array(*keys).alias("bands"))
+    keys = [F.xxhash64(F.lit(b), *[minima[i] for i in band]) for b, band in enumerate(bands)]
+    return F.array(*keys)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -64,15 +71,22 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     shared_folder(documents.sparkSession)
     lines = _lines(documents)
-    bands = _bands(lines).checkpoint()
-    keys = bands.select("node", F.explode("bands").alias("key"))
+    signatures = _signatures(lines).checkpoint()
+    distinct = signatures.count()
+    keys = signatures.select("node", F.explode(_band_keys(F.col("minima"))).alias("key"))
     often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = join_heavy_keys(keys, often, "key", "n", BANDS * bands.count()).select("key", "node").checkpoint()
+    members = join_heavy_keys(keys, often, "key", "n", BANDS * distinct).select("key", "node").checkpoint()
     wanted = members.select("node").distinct().checkpoint()
     texts = with_probable_partner(lines.select("node", "line"), wanted, "node").dropDuplicates(["node"]).join(wanted, "node")
     texts = texts.withColumn("size", F.size(F.array_distinct(_shingles(F.col("line"))))).checkpoint()
 
+    signatures = signatures.join(wanted, "node").checkpoint()
+
     def similar(pairs: DataFrame) -> DataFrame:
+        for x in "ab":
+            pairs = pairs.join(signatures.select(F.col("node").alias(x), F.col("minima").alias(f"minima_{x}")), x)
+        equal = F.filter(F.zip_with("minima_a", "minima_b", lambda a, b: a == b), lambda same: same)
+        pairs = pairs.where(F.size(equal) >= LEAST_EQUAL).select("a", "b")
         a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"line_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
         both = pairs.join(a, "a").join(b, "b").where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-6)
         shared = F.size(F.array_intersect(_shingles(F.col("line_a")), _shingles(F.col("line_b"))))
@@ -86,7 +100,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count(F.lit(1)).alias("often"))
     firsts = firsts.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"), F.sum("often").alias("lines"), F.count(F.lit(1)).alias("nodes")).where("lines > 1")
-    again = join_heavy_keys(firsts.select("node", "often", "component"), kept, "component", "nodes", bands.count()).checkpoint()
+    again = join_heavy_keys(firsts.select("node", "often", "component"), kept, "component", "nodes", distinct).checkpoint()
     found = join_heavy_keys(places, again.select("node", "often", "kept"), "node", "often", places.count())
     return found.where("struct(doc_id, n) != kept").groupBy("doc_id").agg(F.array_sort(F.collect_list("n")).alias("lines"))
 
