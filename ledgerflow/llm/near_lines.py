@@ -80,7 +80,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     texts = with_probable_partner(lines.select("node", "line"), wanted, "node").dropDuplicates(["node"]).join(wanted, "node")
     texts = texts.withColumn("size", F.size(F.array_distinct(_shingles(F.col("line"))))).checkpoint()
 
-    signatures = signatures.join(wanted, "node").checkpoint()
+    # Seven bits of each minimum tell nearly as much and move with far fewer bytes; equal minima stay equal.
+    short = F.transform("minima", lambda m: m.bitwiseAND(127).cast("tinyint"))
+    signatures = signatures.join(wanted, "node").select("node", short.alias("minima")).checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
         for x in "ab":
