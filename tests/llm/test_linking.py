@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.linking import similar_classes
+from ledgerflow.llm.linking import nodes_in_common, similar_classes
 
 
 def test_one_linked_pair_in_a_crowded_bucket(spark):
@@ -21,3 +21,9 @@ def test_one_linked_pair_in_a_crowded_bucket(spark):
     found = similar_classes(table.select(F.lit(1).alias("key"), "node"), similar, lambda nodes: table.join(nodes, "node"), 0.8)
     assert {tuple(r) for r in found.collect()} == {(1200, 1200), (2500, 1200)}
     assert sum(compared) < 10 * len(sets)
+
+
+def test_keys_with_the_same_nodes_count_once(spark):
+    keys = [(1, 10), (1, 11), (2, 10), (2, 11), (3, 10), (3, 12), (4, 13), (5, 10), (5, 10)]
+    found = nodes_in_common(spark.createDataFrame(keys, "key long, node long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 10), (1, 11), (3, 10), (3, 12)]
