@@ -81,6 +81,22 @@ def test_untyped_po_line_needs_quantity_cost_and_receipt(spark):
     assert lines[0].description == "Invoice line for invoice INV-1"
 
 
+def test_classifying_lines_reads_each_payload_once(spark):
+    """Lines of every shape are classified, and the plan has one parser, whatever it filters on."""
+    lines = [{"lineType": " misc-charge ", "description": " own "}, {"lineType": "Tariff"}, {"rcvrLineKey": 3}, 7, None, {"lineType": ""}]
+    items = [(1, po_invoice(memo=None, lines=lines)), (2, po_invoice(memo=" m ", lines=[{}])), (3, po_invoice(lines=[])), (4, po_invoice(lines="x")), (5, [1])]
+    out = I.classify_lines(payloads(spark, items))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, 0, "ADDITIONAL_CHARGE", "own"),
+        (1, 1, "TARIFF", "Tariff for invoice INV-1"),
+        (1, 2, "PO_MATCHED", "Invoice line for invoice INV-1"),
+        *[(1, i, "ADDITIONAL_CHARGE", "Invoice line for invoice INV-1") for i in (3, 4, 5)],
+        (2, 0, "ADDITIONAL_CHARGE", "m"),
+    ]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
 def test_each_required_field(spark):
     cases = {
         1: ("invoiceNumber", "invoice_number"), 2: ("invoiceDate", "invoice_date"), 3: ("dueDate", "due_date"),
